@@ -49,7 +49,7 @@ def cumulative_counts(df: DataFrame, value: str, buckets: int = 64,
     ``(value, count)`` rows.
     """
     vc = counts if counts is not None else value_counts(df, value)
-    splits = _bucket_splits(vc, value, max(1, buckets))
+    splits = _bucket_splits(df if df is not None else vc, value, max(1, buckets))
     edges = [-math.inf] + splits + [math.inf]
     bucketed = Bucketizer(splits=edges, inputCol="_v", outputCol="_bucket", handleInvalid="keep") \
         .transform(vc.withColumn("_v", F.col(value).cast("double"))).drop("_v")

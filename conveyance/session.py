@@ -8,6 +8,8 @@ instead (recomputable from lineage if an executor is lost).
 
 from __future__ import annotations
 
+import os
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,3 +60,38 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession) is not None:
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Arrow-batched Python tasks unpickle functions from this package by
+    reference, so the executors need the package on their path.  The package
+    sources are zipped on the Spark driver and registered with ``addPyFile``,
+    which Spark distributes to every executor; on clusters where the package
+    is already installed this is harmless.
+    """
+    import tempfile
+    import zipfile
+
+    import conveyance
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(conveyance.__file__)
+    base = os.path.dirname(package_dir)
+    folder = tempfile.mkdtemp(prefix="conveyance-pkg-")
+    archive = os.path.join(folder, "conveyance.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for dirpath, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
