@@ -50,9 +50,12 @@ def cumulative_counts(df: DataFrame, value: str, buckets: int = 64,
     """
     vc = counts if counts is not None else value_counts(df, value)
     splits = _bucket_splits(df if df is not None else vc, value, max(1, buckets))
-    edges = [-math.inf] + splits + [math.inf]
-    bucketed = Bucketizer(splits=edges, inputCol="_v", outputCol="_bucket", handleInvalid="keep") \
-        .transform(vc.withColumn("_v", F.col(value).cast("double"))).drop("_v")
+    if splits:
+        edges = [-math.inf] + splits + [math.inf]
+        bucketed = Bucketizer(splits=edges, inputCol="_v", outputCol="_bucket", handleInvalid="keep") \
+            .transform(vc.withColumn("_v", F.col(value).cast("double"))).drop("_v")
+    else:
+        bucketed = vc.withColumn("_bucket", F.lit(0.0))
     totals = bucketed.groupBy("_bucket").agg(F.sum("count").alias("_bucket_rows"))
     ordered = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = Window.partitionBy()
