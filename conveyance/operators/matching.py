@@ -51,9 +51,8 @@ def exact_pairs(cert_keys: DataFrame, sale_keys_: DataFrame) -> DataFrame:
 
 
 def _grams(df: DataFrame, id_col: str, q: int) -> DataFrame:
-    """Each key's q-grams with their occurrence number (multiset elements)."""
-    n = F.length("key")
-    positions = F.sequence(F.lit(1), F.greatest(n - q + 1, F.lit(1)))
+    """Each key's q-grams with their occurrence number, one row per multiset element."""
+    positions = F.sequence(F.lit(1), F.greatest(F.length("key") - q + 1, F.lit(1)))
     exploded = df.select(id_col, "postcode", "key", F.explode(positions).alias("_pos")) \
         .withColumn("gram", F.expr(f"substr(key, _pos, {q})"))
     occ = Window.partitionBy(id_col, "gram").orderBy("_pos")
@@ -61,10 +60,16 @@ def _grams(df: DataFrame, id_col: str, q: int) -> DataFrame:
 
 
 def _prefixes(grams: DataFrame, freq: DataFrame, id_col: str, q: int, threshold: float) -> DataFrame:
-    """The first ``q * floor((1 - threshold) * len) + 1`` grams of each key, rarest first."""
+    """The rarest ``floor(q (1 - threshold) len) + 1`` grams of each key.
+
+    For a key of length L and a partner of length M >= L within
+    ``d <= floor((1 - threshold) M)`` edits, the pair shares at least
+    ``M - q + 1 - q d`` grams, so the key's prefix of
+    ``L - M + q d + 1 <= q (1 - threshold) L + 1`` grams must meet the partner's.
+    """
     ranked = grams.join(freq, ["gram", "occ"])
     order = Window.partitionBy(id_col).orderBy("df", "gram", "occ")
-    limit = F.lit(q) * F.floor(F.lit(1.0 - threshold) * F.length("key")) + 1
+    limit = F.floor(F.lit(q * (1.0 - threshold)) * F.length("key")) + 1
     return (ranked.withColumn("_rank", F.row_number().over(order))
             .where(F.col("_rank") <= limit).select(id_col, "postcode", "gram", "occ"))
 
@@ -73,11 +78,17 @@ def fuzzy_pairs(certs: DataFrame, sales: DataFrame, threshold: float = 0.85, q:
     """Best sale per certificate with ``1 - d / max(len) >= threshold``.
 
     ``certs`` has (lmk_key, postcode, key); ``sales`` has (transaction_id,
-    postcode, key).  Keys shorter than q characters are compared within their
-    postcode directly (they have a single, whole-key gram).
+    postcode, key).  Only sales in postcodes that hold a certificate take part.
+    Gram frequencies over both sides fix the global order; each key keeps its
+    rarest ``floor(q (1 - threshold) len) + 1`` grams, enough for the count
+    filter to guarantee a shared gram with any key it can match.  Keys shorter than q characters form a single whole-key gram and so
+    only meet identical keys, which is all they can match.
     """
-    cg = _grams(certs, "lmk_key", q)
-    sg = _grams(sales, "transaction_id", q)
+    # the score depends on the key alone, so one sale per (postcode, key) -- the
+    # smallest id, which wins ties -- stands for all sales of that address
+    sales = (sales.join(certs.select("postcode").distinct(), "postcode", "left_semi")
+             .groupBy("postcode", "key").agg(F.min("transaction_id").alias("transaction_id")))
+    cg, sg = _grams(certs, "lmk_key", q), _grams(sales, "transaction_id", q)
     freq = (cg.select("gram", "occ").unionByName(sg.select("gram", "occ"))
             .groupBy("gram", "occ").agg(F.count(F.lit(1)).alias("df")))
     if fits_broadcast(freq):
