@@ -22,6 +22,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Value-range buckets for running counts: each window task holds about
+# 1/DEFAULT_BUCKETS of the distinct values; the offsets table has this many rows.
+DEFAULT_BUCKETS = 256
+
 
 def value_counts(df: DataFrame, value: str, keys: list[str] | None = None) -> DataFrame:
     """Distinct non-null values (per group) with their row counts as ``count``."""
@@ -40,7 +44,7 @@ def _bucket_splits(counts: DataFrame, value: str, buckets: int) -> list[float]:
     return inner
 
 
-def cumulative_counts(df: DataFrame, value: str, buckets: int = 64,
+def cumulative_counts(df: DataFrame, value: str, buckets: int = DEFAULT_BUCKETS,
                       counts: DataFrame | None = None) -> DataFrame:
     """One row per distinct non-null ``value``: ``count``, ``cumulative`` and ``n``.
 
@@ -86,7 +90,7 @@ def values_at_ranks(cumulative: DataFrame, value: str, ranks: list[Column]) -> D
     return out
 
 
-def interpolated_percentile(df: DataFrame, value: str, p: float, buckets: int = 64,
+def interpolated_percentile(df: DataFrame, value: str, p: float, buckets: int = DEFAULT_BUCKETS,
                             cumulative: DataFrame | None = None) -> DataFrame:
     """Exact linearly interpolated percentile (the ``h = p (n - 1)`` rule).
 
