@@ -138,3 +138,42 @@ def fold_partials(partials: DataFrame, years: list[int] | None = None, strict: b
         return agg.select("tile_name", F.when(full, F.col("_s")).cast("long").alias("sales"),
                           F.when(full, mean).alias("mean_price"))
     return agg.select("tile_name", F.col("_s").cast("long").alias("sales"), mean.alias("mean_price"))
+
+
+# Grid letters: the alphabet without I, in order.
+GRID_LETTERS = "ABCDEFGHJKLMNOPQRSTUVWXYZ"
+
+
+def tile_names(x: str = "x0", y: str = "y0") -> Column:
+    """National-grid name of the 10 km square whose south-west corner is (x, y).
+
+    Two letters name the 500 km and 100 km squares (the alphabet without I,
+    five letters per row, counting rows from the north), then one digit each
+    for the 10 km column and row inside the 100 km square.
+    """
+    e = F.floor(F.col(x) / 100000)
+    n = F.floor(F.col(y) / 100000)
+    row = F.lit(19) - n
+    first = row - F.pmod(row, F.lit(5)) + F.floor((e + 10) / 5)
+    second = F.pmod(row * 5, F.lit(25)) + F.pmod(e, F.lit(5))
+
+    def letter(i: Column) -> Column:
+        return F.substring(F.lit(GRID_LETTERS), (i + 1).cast("int"), 1)
+
+    ex = F.floor(F.pmod(F.col(x), F.lit(100000)) / 10000).cast("int").cast("string")
+    ny = F.floor(F.pmod(F.col(y), F.lit(100000)) / 10000).cast("int").cast("string")
+    return F.concat(letter(first), letter(second), ex, ny)
+
+
+def generate_tiles(spark, x_max: int = 700_000, y_max: int = 1_300_000, size: int = TILE_SIZE) -> DataFrame:
+    """Every 10 km square of the grid extent as (tile_name, ring), ring clockwise
+    from the south-west corner and closed.  Generated with ``spark.range``."""
+    nx, ny = x_max // size, y_max // size
+    cells = spark.range(nx * ny).select((F.col("id") % nx * size).cast("double").alias("x0"),
+                                        (F.floor(F.col("id") / nx) * size).cast("double").alias("y0"))
+
+    def pt(dx: int, dy: int) -> Column:
+        return F.struct((F.col("x0") + dx).alias("x"), (F.col("y0") + dy).alias("y"))
+
+    ring = F.array(pt(0, 0), pt(0, size), pt(size, size), pt(size, 0), pt(0, 0))
+    return cells.select(tile_names().alias("tile_name"), ring.alias("ring"))

@@ -234,12 +234,15 @@ def rank_distributions(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
-def curve(hist: DataFrame, fit: dist.Fit) -> DataFrame:
+def curve(hist: DataFrame, fit: dist.Fit, centre_span_width: bool = False) -> DataFrame:
     """Per bin: observed and expected counts, both probabilities and both running sums.
 
     ``expected`` is the fitted density at the bin midpoint times the bin width
-    times N.  The bin table has one row per bin (a parameter), so the
-    running sums are windows over a bounded table.
+    times N.  With ``centre_span_width`` every bin uses the span of the bin
+    centres divided by the bin count as its width (a spreadsheet-style rule
+    that runs slightly low); the normalised probabilities and running sums do
+    not depend on the choice.  The bin table has one row per bin (a
+    parameter), so the running sums are windows over a bounded table.
     """
     fam = FAMILIES[fit.distribution]
     dens = F.coalesce(F.exp(fam.logpdf(SPARK, F.col("mid"), fit.shape_a, fit.shape_b, fit.loc, fit.scale)),
@@ -247,7 +250,11 @@ def curve(hist: DataFrame, fit: dist.Fit) -> DataFrame:
     total = Window.partitionBy()
     running = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     n = F.sum("count").over(total)
-    with_exp = hist.withColumn("expected", dens * (F.col("upper") - F.col("lower")) * n)
+    if centre_span_width:
+        width = (F.max("mid").over(total) - F.min("mid").over(total)) / F.count(F.lit(1)).over(total)
+    else:
+        width = F.col("upper") - F.col("lower")
+    with_exp = hist.withColumn("expected", dens * width * n)
     probs = (with_exp.withColumn("empirical_prob", F.col("count") / n)
              .withColumn("pdf_prob", F.col("expected") / F.sum("expected").over(total)))
     return (probs.withColumn("ecdf", F.sum("empirical_prob").over(running))

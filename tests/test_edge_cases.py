@@ -185,3 +185,35 @@ def test_ks_distance_against_a_uniform(spark):
     cum = ranks.cumulative_counts(df, "x")
     d = ks_distances(cum, "x", [Fit("uniform", None, None, 0.0, 5.0, 0.0, 4, True)])
     assert abs(d["uniform"] - 0.35) < 1e-12
+
+
+def test_generated_grid_names_match_the_tile_table(spark, tiny):
+    from conveyance.sources.tables import read_table
+
+    tiles = read_table(spark, tiny, "grid_tiles")
+    corners = tiles.select("tile_name", F.array_min(F.transform("ring", lambda p: p["x"])).alias("x0"),
+                           F.array_min(F.transform("ring", lambda p: p["y"])).alias("y0"))
+    named = corners.select("tile_name", spatial.tile_names().alias("generated"))
+    assert named.where(F.col("tile_name") != F.col("generated")).count() == 0
+    generated = spatial.generate_tiles(spark)
+    assert generated.count() == 70 * 130
+    assert generated.join(tiles.select("tile_name"), "tile_name", "left_semi").count() == tiles.count()
+
+
+def test_printed_tile_centres(spark):
+    df = spark.createDataFrame([(440000.0, 1200000.0), (450000.0, 1200000.0), (450000.0, 1210000.0),
+                                (460000.0, 1200000.0), (460000.0, 1210000.0)], "x0 double, y0 double")
+    assert [r[0] for r in df.select(spatial.tile_names()).collect()] == ["HP40", "HP50", "HP51", "HP60", "HP61"]
+
+
+def test_curve_width_rules_differ_by_a_constant(spark):
+    from conveyance.plans.distribution import curve
+
+    df = spark.createDataFrame([(float(v),) for v in [1, 2, 2, 3, 3, 3, 4, 4, 5, 9]], "v double")
+    hist = histograms.histogram_right(df, "v", 5)
+    fit = Fit("norm", None, None, 3.5, 2.0, 0.0, 10, True)
+    a = curve(hist, fit).orderBy("bin").collect()
+    b = curve(hist, fit, centre_span_width=True).orderBy("bin").collect()
+    ratios = {round(x["expected"] / y["expected"], 12) for x, y in zip(a, b)}
+    assert len(ratios) == 1
+    assert all(abs(x["cdf"] - y["cdf"]) < 1e-12 for x, y in zip(a, b)) and abs(a[-1]["cdf"] - 1) < 1e-12
