@@ -214,6 +214,7 @@ def test_curve_width_rules_differ_by_a_constant(spark):
     fit = Fit("norm", None, None, 3.5, 2.0, 0.0, 10, True)
     a = curve(hist, fit).orderBy("bin").collect()
     b = curve(hist, fit, centre_span_width=True).orderBy("bin").collect()
-    ratios = {round(x["expected"] / y["expected"], 12) for x, y in zip(a, b)}
+    # the first right-closed bin is widened by its lowered edge; the rest share one width
+    ratios = {round(x["expected"] / y["expected"], 12) for x, y in zip(a[1:], b[1:])}
     assert len(ratios) == 1
     assert all(abs(x["cdf"] - y["cdf"]) < 1e-12 for x, y in zip(a, b)) and abs(a[-1]["cdf"] - 1) < 1e-12
