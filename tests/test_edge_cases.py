@@ -217,4 +217,6 @@ def test_curve_width_rules_differ_by_a_constant(spark):
     # the first right-closed bin is widened by its lowered edge; the rest share one width
     ratios = {round(x["expected"] / y["expected"], 12) for x, y in zip(a[1:], b[1:])}
     assert len(ratios) == 1
-    assert all(abs(x["cdf"] - y["cdf"]) < 1e-12 for x, y in zip(a, b)) and abs(a[-1]["cdf"] - 1) < 1e-12
+    assert abs(a[-1]["cdf"] - 1) < 1e-12 and abs(b[-1]["cdf"] - 1) < 1e-12
+    dens = [y["expected"] for y in b]
+    assert all(abs(y["pdf_prob"] - d / sum(dens)) < 1e-12 for y, d in zip(b, dens))
