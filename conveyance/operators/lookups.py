@@ -33,11 +33,11 @@ def region_names(regions: DataFrame) -> DataFrame:
 
 def postcode_region_lookup(directory: DataFrame, regions: DataFrame) -> DataFrame:
     """Every directory postcode with its region code and name (null for codes
-    with no name).  Region names are a handful of rows and are broadcast."""
+    with no name).  Region names are a handful of rows and are broadcast once
+    their count is checked."""
     names = region_names(regions).dropDuplicates(["region_code"])
-    return (directory.select(F.col("rgn").alias("region_code"), F.col("pcds").alias("postcode"))
-            .join(F.broadcast(names), "region_code", "left")
-            .select("region_code", "postcode", "region"))
+    coded = directory.select(F.col("rgn").alias("region_code"), F.col("pcds").alias("postcode"))
+    return attach(coded, names, "region_code").select("region_code", "postcode", "region")
 
 
 def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:

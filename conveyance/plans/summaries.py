@@ -187,7 +187,7 @@ def monthly_sales_with_index(spark: SparkSession, root: str,
               .agg(F.count("price").alias("sales"), F.avg("price").alias("mean_price")))
     index = series.monthly_index(read_table(spark, root, "monthly_index")) \
         .groupBy("month_start").agg(F.first("rate").alias("index_rate"))
-    return months.join(F.broadcast(index), "month_start", "left") \
+    return lookups.attach(months, index, "month_start") \
         .select("month_start", "sales", "mean_price", "index_rate")
 
 
