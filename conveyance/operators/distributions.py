@@ -146,23 +146,39 @@ def _gamma_mle(n: float, sy: float, sln: float) -> tuple[float, float, float]:
     return a, theta, ll
 
 
+def _log_ndtr_scalar(a: float) -> float:
+    if a > -20.0:
+        return math.log(0.5 * math.erfc(-a / math.sqrt(2.0)))
+    return float(special.log_ndtr(np.array([a]))[0])
+
+
 def _alpha_inner(n: float, su: float, su2: float, sln: float) -> tuple[float, float, float]:
+    """Best (a, scale) for one location from the sums of 1/y, 1/y^2 and ln y.
+
+    For fixed a the scale solves a quadratic; a itself is found on a grid
+    (vectorised) and refined by golden-section search.
+    """
     def c_of(a):
-        return (a * su + math.sqrt(a * a * su * su + 4 * n * su2)) / (2 * su2)
+        return (a * su + np.sqrt(a * a * su * su + 4 * n * su2)) / (2 * su2)
 
-    def ll(a):
+    def ll_vec(a):
         c = c_of(a)
+        return (-n / 2 * LOG_2PI - 0.5 * (n * a * a - 2 * a * c * su + c * c * su2) - 2 * sln + n * np.log(c)
+                - n * special.log_ndtr(a))
+
+    def ll(a):
+        c = float(c_of(a))
         return (-n / 2 * LOG_2PI - 0.5 * (n * a * a - 2 * a * c * su + c * c * su2) - 2 * sln + n * math.log(c)
-                - n * float(special.log_ndtr(np.array(a))))
+                - n * _log_ndtr_scalar(a))
 
     grid = np.linspace(-30.0, 80.0, 221)
-    vals = [ll(a) for a in grid]
+    vals = ll_vec(grid)
     i = int(np.nanargmax(vals))
     lo, hi = grid[max(i - 1, 0)], grid[min(i + 1, len(grid) - 1)]
     g = (math.sqrt(5) - 1) / 2
     x1, x2 = hi - g * (hi - lo), lo + g * (hi - lo)
     f1, f2 = ll(x1), ll(x2)
-    for _ in range(80):
+    for _ in range(60):
         if f1 > f2:
             hi, x2, f2 = x2, x1, f1
             x1 = hi - g * (hi - lo)
@@ -172,7 +188,7 @@ def _alpha_inner(n: float, su: float, su2: float, sln: float) -> tuple[float, fl
             x2 = lo + g * (hi - lo)
             f2 = ll(x2)
     a = (lo + hi) / 2
-    return a, c_of(a), ll(a)
+    return a, float(c_of(a)), ll(a)
 
 
 def _profile_inner(name: str, n: float, s: dict) -> tuple[float, float | None, float]:
@@ -226,41 +242,46 @@ def batched_sums(wv: DataFrame, labels: list[str], evaluate) -> dict[str, float]
     return {label: row[f"c{i}"] for i, label in enumerate(labels)}
 
 
-def _np_stat(kind: str, y):
-    if kind == "ln":
-        return np.log(y)
-    if kind == "ln2":
-        return np.log(y) ** 2
-    if kind == "y":
-        return y
-    if kind == "y2":
-        return y * y
-    if kind == "inv":
-        return 1.0 / y
-    return 1.0 / (y * y)
-
-
 def _profile_pass(wv: DataFrame, requests: dict[str, list[float]]) -> dict[str, list[dict]]:
-    """One pass: sufficient statistics at every requested location of every family."""
-    labels, specs = [], []
+    """One pass: sufficient statistics at every requested location of every family.
+
+    Locations shared by several families are evaluated once, and each
+    location's logarithm is taken once for all the statistics that need it.
+    """
+    kinds_at: dict[float, set] = {}
     for name, locs in requests.items():
-        for i, loc in enumerate(locs):
-            for kind in _PROFILE_KINDS[name]:
-                labels.append(f"{name}_{i}_{kind}")
-                specs.append((float(loc), kind))
+        for loc in locs:
+            kinds_at.setdefault(float(loc), set()).update(_PROFILE_KINDS[name])
+    specs = [(loc, sorted(kinds)) for loc, kinds in kinds_at.items()]
+    labels = [f"{i}_{k}" for i, (_, kinds) in enumerate(specs) for k in kinds]
 
     def evaluate(x, w):
-        out = np.empty(len(specs))
-        for j, (loc, kind) in enumerate(specs):
+        out = []
+        for loc, kinds in specs:
             y = x - loc
-            v = _np_stat(kind, np.where(y > 0, y, np.nan))
-            out[j] = np.sum(w * v)
-        return out
+            y = np.where(y > 0, y, np.nan)
+            ln = np.log(y) if ("ln" in kinds or "ln2" in kinds) else None
+            inv = 1.0 / y if ("inv" in kinds or "inv2" in kinds) else None
+            for k in kinds:
+                if k == "ln":
+                    out.append(np.dot(w, ln))
+                elif k == "ln2":
+                    out.append(np.dot(w, ln * ln))
+                elif k == "y":
+                    out.append(np.dot(w, y))
+                elif k == "y2":
+                    out.append(np.dot(w, y * y))
+                elif k == "inv":
+                    out.append(np.dot(w, inv))
+                else:
+                    out.append(np.dot(w, inv * inv))
+        return np.array(out, dtype=float)
 
     row = batched_sums(wv, labels, evaluate)
+    index = {loc: i for i, (loc, _) in enumerate(specs)}
     out = {}
     for name, locs in requests.items():
-        out[name] = [{k: row[f"{name}_{i}_{k}"] for k in _PROFILE_KINDS[name]} for i in range(len(locs))]
+        out[name] = [{k: row[f"{index[float(loc)]}_{k}"] for k in _PROFILE_KINDS[name]} for loc in locs]
     return out
 
 
