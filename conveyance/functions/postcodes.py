@@ -38,6 +38,26 @@ def postcode_class(c) -> Column:
             .otherwise(F.lit("invalid")))
 
 
+def postcode_breaches(c) -> Column:
+    """The format rules a postcode text breaks, as an array (empty when valid).
+
+    ``missing``: null.  ``blank``: only white space.  ``lower_case``: has
+    lower-case letters.  ``spacing``: white space other than one space before
+    the inward code.  ``pattern``: its canonical form is not a postcode.
+    """
+    text = as_col(c)
+    canon = canonical_postcode(text)
+    blank = canon == ""
+    rules = [
+        F.when(text.isNull(), F.lit("missing")),
+        F.when(blank, F.lit("blank")),
+        F.when(text != F.upper(text), F.lit("lower_case")),
+        F.when(~blank & (F.upper(text) != canon), F.lit("spacing")),
+        F.when(~blank & ~matches_pattern(canon), F.lit("pattern")),
+    ]
+    return F.filter(F.array(*rules), lambda r: r.isNotNull())
+
+
 def postcode_area(c) -> Column:
     """Leading letters of a postcode (its area)."""
     return F.regexp_extract(as_col(c), r"^([A-Z]+)", 1)

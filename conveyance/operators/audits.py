@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from conveyance.functions.postcodes import canonical_postcode, postcode_class
+from conveyance.functions.postcodes import canonical_postcode, postcode_breaches, postcode_class
 
 
 def latest(df: DataFrame, date: str, tie: str, k: int) -> DataFrame:
@@ -73,6 +73,19 @@ def format_classes(df: DataFrame, column: str) -> DataFrame:
             .agg(F.sum("_rows").cast("long").alias("rows"), F.count(column).alias("distinct_values")))
 
 
+def format_breaches(df: DataFrame, column: str) -> DataFrame:
+    """Rows and distinct raw texts per postcode format rule broken.
+
+    Rows are first counted per distinct text (a map-side partial aggregate),
+    so the rules are judged once per text; a text breaking several rules is
+    counted under each.
+    """
+    per_text = df.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    return (per_text.select(column, "_rows", F.explode(postcode_breaches(column)).alias("reason"))
+            .groupBy("reason")
+            .agg(F.sum("_rows").cast("long").alias("rows"), F.count(column).alias("distinct_values")))
+
+
 def unmatched_values(fact: DataFrame, keys: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Each non-null key text absent from the dimension, its row count, its
     canonical form and whether that form is present."""

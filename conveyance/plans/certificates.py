@@ -3,7 +3,7 @@ certificate history of each property."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from conveyance.functions.dates import to_day
@@ -80,8 +80,7 @@ def epc_fuzzy_match(spark: SparkSession, root: str, threshold: float = FUZZY_THR
 _EXPAND = ("regexp_replace(regexp_replace({c}, '(^|\\s)RD(\\s|$)', '\\1ROAD\\2', 'g'), "
            "'(^|\\s)ST(\\s|$)', '\\1STREET\\2', 'g')")
 
-EPC_FUZZY_MATCH_SQL = f"""
-WITH {_EXACT_CTE},
+_FUZZY_CTE = f"""{_EXACT_CTE},
 uc AS (SELECT id AS lmk_key, postcode, address_key AS k0 FROM ck
        WHERE postcode IS NOT NULL AND id NOT IN (SELECT lmk_key FROM ex)),
 uc2 AS (SELECT lmk_key, postcode, {_EXPAND.format(c=_EXPAND.format(c='k0'))} AS a FROM uc),
@@ -92,14 +91,17 @@ p AS (SELECT lmk_key, transaction_id,
                   ELSE 1.0 - levenshtein(a, b) / greatest(length(a), length(b)) END AS score
       FROM uc2 JOIN s2 USING (postcode)),
 k AS (SELECT *, row_number() OVER (PARTITION BY lmk_key ORDER BY score DESC, transaction_id) AS rn
-      FROM p WHERE score >= 0.85)
+      FROM p WHERE score >= 0.85)"""
+
+EPC_FUZZY_MATCH_SQL = f"""
+WITH {_FUZZY_CTE}
 SELECT lmk_key, transaction_id, score FROM k WHERE rn = 1
 """
 
 
-def epc_latest_before_sale(spark: SparkSession, root: str) -> DataFrame:
-    """For each distinct sale, the latest exactly matching certificate inspected on
-    or before the transfer date (nulls when none qualifies)."""
+def _certificate_at_sale(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct sale with its day and the latest exactly matching certificate
+    inspected on or before it (nulls when none qualifies)."""
     certs_raw = read_table(spark, root, "energy_certificates")
     certs, sales = _keys(spark, root)
     pairs = matching.exact_pairs(certs, sales)
@@ -110,17 +112,25 @@ def epc_latest_before_sale(spark: SparkSession, root: str) -> DataFrame:
                 .where(F.col("inspection_date") <= F.col("_day")))
     best = matching.latest_by(eligible, "transaction_id", ["inspection_date", "lodgement_datetime", "lmk_key"],
                               ["lmk_key", "inspection_date", "current_energy_rating"]).drop("_n")
-    return dates.select("transaction_id").join(best, "transaction_id", "left")
+    return dates.join(best, "transaction_id", "left")
 
 
-EPC_LATEST_BEFORE_SALE_SQL = f"""
-WITH {_EXACT_CTE},
+def epc_latest_before_sale(spark: SparkSession, root: str) -> DataFrame:
+    """For each distinct sale, the latest exactly matching certificate inspected on
+    or before the transfer date (nulls when none qualifies)."""
+    return _certificate_at_sale(spark, root).drop("_day")
+
+
+_AT_SALE_CTE = f"""{_EXACT_CTE},
 sd AS (SELECT DISTINCT transaction_id, CAST(date_of_transfer AS DATE) AS d FROM price_paid),
 el AS (SELECT sd.transaction_id, c.lmk_key, c.inspection_date, c.lodgement_datetime, c.current_energy_rating
        FROM ex JOIN energy_certificates c USING (lmk_key) JOIN sd USING (transaction_id)
        WHERE c.inspection_date <= sd.d),
 r AS (SELECT *, row_number() OVER (PARTITION BY transaction_id
-                                   ORDER BY inspection_date DESC, lodgement_datetime DESC, lmk_key DESC) AS rn FROM el)
+                                   ORDER BY inspection_date DESC, lodgement_datetime DESC, lmk_key DESC) AS rn FROM el)"""
+
+EPC_LATEST_BEFORE_SALE_SQL = f"""
+WITH {_AT_SALE_CTE}
 SELECT sd.transaction_id, r.lmk_key, r.inspection_date, r.current_energy_rating
 FROM sd LEFT JOIN r ON sd.transaction_id = r.transaction_id AND r.rn = 1
 """
@@ -168,3 +178,72 @@ WITH r AS (SELECT *, row_number() OVER (PARTITION BY building_reference_number
 SELECT building_reference_number, lmk_key, inspection_date, current_energy_rating, current_energy_efficiency,
        certificates FROM r WHERE rn = 1
 """
+
+
+def certificate_match_summary(spark: SparkSession, root: str, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
+    """Per postcode district (outward code of the canonical postcode), how many
+    certificates match a sale exactly, only fuzzily, or not at all, and their shares.
+
+    Shows where address cleaning fails.  A certificate counts once, under the
+    smallest district among its rows; certificates without a postcode form the
+    null district.
+    """
+    certs, sales = _keys(spark, root)
+    exact = matching.exact_pairs(certs, sales)
+    c, s = matching.fuzzy_inputs(certs, sales, exact)
+    fuzzy = matching.fuzzy_pairs(c, s, threshold)
+    per_cert = certs.groupBy(F.col("id").alias("lmk_key")).agg(
+        F.min(F.substring_index("postcode", " ", 1)).alias("district"))
+    status = (per_cert
+              .join(exact.select("lmk_key").distinct().withColumn("_exact", F.lit(True)), "lmk_key", "left")
+              .join(fuzzy.select("lmk_key").distinct().withColumn("_fuzzy", F.lit(True)), "lmk_key", "left"))
+    n = F.count(F.lit(1))
+    exact_n = F.count_if(F.col("_exact").isNotNull())
+    fuzzy_n = F.count_if(F.col("_exact").isNull() & F.col("_fuzzy").isNotNull())
+    summary = status.groupBy("district").agg(
+        n.alias("certificates"), exact_n.alias("exact"), fuzzy_n.alias("fuzzy"))
+    return summary.select(
+        "district", "certificates", "exact", "fuzzy",
+        (F.col("certificates") - F.col("exact") - F.col("fuzzy")).alias("unmatched"),
+        (F.col("exact") / F.col("certificates")).alias("exact_share"),
+        (F.col("fuzzy") / F.col("certificates")).alias("fuzzy_share"),
+        ((F.col("certificates") - F.col("exact") - F.col("fuzzy")) / F.col("certificates")).alias("unmatched_share"))
+
+
+CERTIFICATE_MATCH_SUMMARY_SQL = f"""
+WITH {_FUZZY_CTE},
+pc AS (SELECT id AS lmk_key, min(split_part(postcode, ' ', 1)) AS district FROM ck GROUP BY id),
+st AS (SELECT pc.district,
+              pc.lmk_key IN (SELECT lmk_key FROM ex) AS is_exact,
+              pc.lmk_key IN (SELECT lmk_key FROM k WHERE rn = 1) AS is_fuzzy FROM pc),
+g AS (SELECT district, count(*) AS certificates, count(*) FILTER (WHERE is_exact) AS exact,
+             count(*) FILTER (WHERE NOT is_exact AND is_fuzzy) AS fuzzy FROM st GROUP BY district)
+SELECT district, certificates, exact, fuzzy, certificates - exact - fuzzy AS unmatched,
+       exact / certificates AS exact_share, fuzzy / certificates AS fuzzy_share,
+       (certificates - exact - fuzzy) / certificates AS unmatched_share
+FROM g
+"""
+
+
+def sale_rating_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Energy-rating mix of sold properties per year of sale, through the latest
+    exactly matching certificate inspected on or before each sale.
+
+    ``has_certificate`` is false for sales with no such certificate (their
+    rating is null); ``share`` is the fraction of the year's distinct sales.
+    """
+    at_sale = _certificate_at_sale(spark, root)
+    counts = at_sale.groupBy(
+        F.year("_day").alias("year"), F.col("lmk_key").isNotNull().alias("has_certificate"),
+        F.col("current_energy_rating").alias("rating")).agg(F.count(F.lit(1)).alias("sales"))
+    year_total = F.sum("sales").over(Window.partitionBy("year"))
+    return counts.withColumn("share", F.col("sales") / year_total)
+
+
+SALE_RATING_MIX_SQL = f"""
+WITH {_AT_SALE_CTE},
+m AS (SELECT year(sd.d) AS year, r.lmk_key IS NOT NULL AS has_certificate, r.current_energy_rating AS rating,
+             count(*) AS sales
+      FROM sd LEFT JOIN r ON sd.transaction_id = r.transaction_id AND r.rn = 1 GROUP BY ALL)
+SELECT year, has_certificate, rating, sales, sales / sum(sales) OVER (PARTITION BY year) AS share FROM m
+"""

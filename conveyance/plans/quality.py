@@ -117,6 +117,27 @@ SELECT class, count(*) AS rows, count(DISTINCT postcode) AS distinct_values FROM
 """
 
 
+def postcode_validation_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Which written-form rule each malformed sale postcode breaks, counted by rule:
+    missing, blank, lower_case, spacing (white space other than one space before
+    the inward code) and pattern (the canonical form is not a postcode)."""
+    sales = read_table(spark, root, "price_paid").select("postcode")
+    return audits.format_breaches(sales, "postcode").select("reason", "rows", "distinct_values")
+
+
+POSTCODE_VALIDATION_REASONS_SQL = f"""
+WITH t AS (SELECT postcode, count(*) AS n FROM price_paid GROUP BY postcode),
+c0 AS (SELECT postcode, n, {_CANON.format(c='postcode')} AS canon FROM t),
+c AS (SELECT *, canon = '' AS blank FROM c0),
+r AS (SELECT postcode, n, 'missing' AS reason FROM c WHERE postcode IS NULL
+      UNION ALL SELECT postcode, n, 'blank' FROM c WHERE blank
+      UNION ALL SELECT postcode, n, 'lower_case' FROM c WHERE postcode <> upper(postcode)
+      UNION ALL SELECT postcode, n, 'spacing' FROM c WHERE NOT blank AND upper(postcode) <> canon
+      UNION ALL SELECT postcode, n, 'pattern' FROM c WHERE NOT blank AND NOT regexp_matches(canon, {_PATTERN}))
+SELECT reason, sum(n)::BIGINT AS rows, count(postcode) AS distinct_values FROM r GROUP BY reason
+"""
+
+
 def unmatched_postcodes(spark: SparkSession, root: str) -> DataFrame:
     """Each non-null sale postcode missing from the directory, how often it occurs,
     and whether its canonical form would match."""

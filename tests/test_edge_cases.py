@@ -220,3 +220,39 @@ def test_curve_width_rules_differ_by_a_constant(spark):
     assert abs(a[-1]["cdf"] - 1) < 1e-12 and abs(b[-1]["cdf"] - 1) < 1e-12
     dens = [y["expected"] for y in b]
     assert all(abs(y["pdf_prob"] - d / sum(dens)) < 1e-12 for y, d in zip(b, dens))
+
+
+def _breaches_by_hand(text):
+    """Plain-Python statement of the postcode rules, for comparison."""
+    import re
+    if text is None:
+        return {"missing"}
+    squeezed = re.sub(r"\s+", "", text.upper())
+    canon = f"{squeezed[:-3]} {squeezed[-3:]}" if len(squeezed) >= 3 else squeezed
+    out = set()
+    if canon == "":
+        out.add("blank")
+    if text != text.upper():
+        out.add("lower_case")
+    if canon != "" and text.upper() != canon:
+        out.add("spacing")
+    if canon != "" and not re.fullmatch(r"[A-Z]{1,2}[0-9][A-Z0-9]? [0-9][A-Z]{2}", canon):
+        out.add("pattern")
+    return out
+
+
+def test_postcode_breaches_agree_with_plain_rules(spark):
+    texts = ["SW1A 1AA", "sw1a 1aa", "SW1A1AA", " SW1A 1AA", "SW1A  1AA", "", "   ", "\t", "AB", "A1 1AA",
+             "ZZ99 9ZZ9", "EC1A\t1BB", "m1 1ae", "1AA AA1", None, "SW1A 1AA", None]
+    df = spark.createDataFrame([(t,) for t in texts], "postcode string")
+    got = audits.format_breaches(df, "postcode").collect()
+    want_rows, want_texts = {}, {}
+    for t in texts:
+        for reason in _breaches_by_hand(t):
+            want_rows[reason] = want_rows.get(reason, 0) + 1
+            want_texts.setdefault(reason, set())
+            if t is not None:
+                want_texts[reason].add(t)
+    assert {r["reason"]: r["rows"] for r in got} == want_rows
+    assert {r["reason"]: r["distinct_values"] for r in got} == {k: len(v) for k, v in want_texts.items()}
+    assert "SW1A 1AA" not in {t for v in want_texts.values() for t in v}
