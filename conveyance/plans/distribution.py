@@ -270,6 +270,23 @@ def fitted_curve(spark: SparkSession, root: str, bins: int = BINS) -> DataFrame:
     return curve(hist, fit).select("mid", "count", "expected", "empirical_prob", "pdf_prob", "ecdf", "cdf")
 
 
+def price_fit_sampled(spark: SparkSession, root: str, fraction: float = SAMPLE_FRACTION,
+                      seed: int = SAMPLE_SEED, p: float = TRIM_P) -> DataFrame:
+    """All thirteen families fitted to the repeatable sample after trimming, with
+    their parameters, KS distance, p-value and rank (1 = smallest distance).
+
+    The sample-then-trim order of the study, so its parameters can be set
+    beside the full-table ``fit_<family>`` results.
+    """
+    sample = price_sample(spark, root, fraction, seed)
+    values = histograms.trimmed(sample, "price", histograms.trim_cutoff(sample, "price", p))
+    table, fits, _ = rank_families(spark, values, "price")
+    return (dist.fits_frame(spark, fits)
+            .join(table.select("distribution", "ks_d", "ks_p", "rank"), "distribution")
+            .select("rank", "distribution", "shape_a", "shape_b", "loc", "scale", "log_likelihood", "n",
+                    "ks_d", "ks_p", "converged"))
+
+
 def price_distribution_report(spark: SparkSession, root: str, fraction: float = SAMPLE_FRACTION,
                               seed: int = SAMPLE_SEED, p: float = TRIM_P, bins: int = BINS) -> DataFrame:
     """The whole study on a repeatable sample: trim, bin, fit all families, rank

@@ -98,6 +98,23 @@ def test_report_is_a_curve_of_the_best_family(spark, root):
     assert max(rows, key=lambda r: r["bin"])["cdf"] == pytest.approx(1.0)
 
 
+def test_sampled_fits_follow_the_sample(spark, root):
+    sample = np.array([r[0] for r in distribution.price_sample(spark, root).select("price").collect()
+                       if r[0] is not None], dtype=float)
+    kept = np.sort(sample[sample <= np.percentile(sample, 99)])
+    rows = {r["distribution"]: r for r in distribution.price_fit_sampled(spark, root).collect()}
+    assert len(rows) == 13 and all(r["n"] == len(kept) for r in rows.values())
+    assert rows["uniform"]["loc"] == pytest.approx(kept[0])
+    assert rows["uniform"]["scale"] == pytest.approx(kept[-1] - kept[0])
+    assert rows["norm"]["loc"] == pytest.approx(kept.mean())
+    assert rows["norm"]["scale"] == pytest.approx(kept.std())
+    ordered = sorted(rows.values(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in ordered] == list(range(1, 14))
+    assert all(a["ks_d"] <= b["ks_d"] for a, b in zip(ordered, ordered[1:]))
+    best = distribution.price_distribution_report(spark, root).first()
+    assert best["distribution"] == ordered[0]["distribution"]
+
+
 def test_regression_against_least_squares(spark, root):
     got = modelling.price_regression(spark, root).first()
     df = duckdb.sql(f"SELECT DISTINCT transaction_id, price, year(date_of_transfer) AS y, postcode, property_type "
