@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from conveyance.functions.addresses import address_key, expand_abbreviations
 from conveyance.functions.postcodes import canonical_postcode
 from conveyance.operators.lookups import fits_broadcast
+from conveyance.session import cut_lineage
 
 
 def distinct_sales(sales: DataFrame) -> DataFrame:
@@ -88,9 +89,12 @@ def fuzzy_pairs(certs: DataFrame, sales: DataFrame, threshold: float = 0.85, q:
     # smallest id, which wins ties -- stands for all sales of that address
     sales = (sales.join(certs.select("postcode").distinct(), "postcode", "left_semi")
              .groupBy("postcode", "key").agg(F.min("transaction_id").alias("transaction_id")))
-    cg, sg = _grams(certs, "lmk_key", q), _grams(sales, "transaction_id", q)
-    freq = (cg.select("gram", "occ").unionByName(sg.select("gram", "occ"))
-            .groupBy("gram", "occ").agg(F.count(F.lit(1)).alias("df")))
+    # each side's grams feed both the frequencies and the prefixes, and the
+    # frequencies feed both the size check and the join: materialise each once
+    cg = cut_lineage(_grams(certs, "lmk_key", q))
+    sg = cut_lineage(_grams(sales, "transaction_id", q))
+    freq = cut_lineage(cg.select("gram", "occ").unionByName(sg.select("gram", "occ"))
+                       .groupBy("gram", "occ").agg(F.count(F.lit(1)).alias("df")))
     if fits_broadcast(freq):
         freq = F.broadcast(freq)
     cp = _prefixes(cg, freq, "lmk_key", q, threshold)
