@@ -83,12 +83,24 @@ class Moments:
         return self.m0 - BOUND_FRACTION * (span if span > 0 else max(abs(self.m0), 1.0))
 
 
+VALUES_PER_TASK = 8192
+
+
 def weighted_values(df: DataFrame, value: str) -> DataFrame:
-    """Distinct non-null values with their row counts, ``(x, w)``, materialised once."""
-    pairs = (df.where(F.col(value).isNotNull())
-             .groupBy(F.col(value).cast("double").alias("x"))
-             .agg(F.count(F.lit(1)).alias("w")))
-    return cut_lineage(pairs)
+    """Distinct non-null values with their row counts, ``(x, w)``, materialised once.
+
+    Every fitting pass evaluates many densities per value, so the table is
+    spread over as many tasks as the cluster runs at once (at least
+    ``VALUES_PER_TASK`` values each) rather than packed into the few
+    partitions its byte size alone would get.
+    """
+    pairs = cut_lineage(df.where(F.col(value).isNotNull())
+                        .groupBy(F.col(value).cast("double").alias("x"))
+                        .agg(F.count(F.lit(1)).alias("w")))
+    parts = min(pairs.sparkSession.sparkContext.defaultParallelism, pairs.count() // VALUES_PER_TASK)
+    if parts > pairs.rdd.getNumPartitions():
+        return cut_lineage(pairs.repartition(parts))
+    return pairs
 
 
 def moments(wv: DataFrame) -> Moments:
