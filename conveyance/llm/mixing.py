@@ -125,6 +125,21 @@ def mix_documents(docs: DataFrame, key: str = "doc_id", share: float = 1.5, max_
     return placed, pieces
 
 
+def mixed_documents(docs: DataFrame, key: str = "doc_id", **options: float) -> DataFrame:
+    """``docs`` (with source and text) as the mix takes them, by whole documents.
+
+    A document comes once for each pass over its source's stream that takes at
+    least half of its words.  One without words is in no block and always comes once.
+    """
+    names = docs.columns
+    sized = docs.withColumn("size", count_words(F.col("text"))) if "size" not in names else docs.withColumnRenamed(
+        "size", "cv_own_size").withColumn("size", count_words(F.col("text")))
+    placed, pieces = mix_documents(sized, key, **options)
+    passes = (pieces.groupBy("source_no", "ordinal", "pass").agg(F.sum("words").alias("words")))
+    rows = placed.join(passes, ["source_no", "ordinal"], "left").filter("size = 0 or 2 * words >= size")
+    return rows.select(*[F.col("cv_own_size").alias("size") if name == "size" else F.col(name) for name in names])
+
+
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from each document.
 
