@@ -16,7 +16,7 @@ NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "BSD-3-Clause": "Use of this source code is governed by a BSD-style license with three clauses",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
+    "GPL-3.0": "Licensed under the GNU General Public License, version 3",
     "ISC": "Released under the ISC License",
     "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
     "MIT": "Released under the MIT License",

@@ -147,7 +147,7 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
     taken (words taken, repeats counted; 0 for a document without words).
     """
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", count_words(F.col("text")).alias("size"))
-    placed, pieces = mix_documents(docs)
+    placed, pieces = mix_documents(cut_lineage(docs))
     taken = pieces.groupBy("source_no", "ordinal").agg(F.sum("words").alias("taken"))
     return placed.join(taken, ["source_no", "ordinal"], "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
