@@ -44,9 +44,25 @@ def norm_logpdf(x):
     return -0.5 * x * x - 0.5 * math.log(2 * math.pi)
 
 
-def gammainc(a: float, x, iterations: int = 300):
+def _gammainc_large(a: float, x):
+    """P(a, x) for a large shape, where sums need ever more terms: a normal term and its first correction.
+
+    The error falls with a^-1.5; it is under 1e-7 from a = 1000.
+    """
+    with np.errstate(divide="ignore", invalid="ignore"):
+        off = (x - a) / a
+        eta = np.sign(off) * np.sqrt(np.maximum(2.0 * (off - np.log1p(off)), 0.0))
+        near = -1.0 / 3.0 + eta / 12.0 - 2.0 * eta ** 2 / 135.0 + eta ** 3 / 864.0
+        first = np.where(np.abs(eta) < 0.02, near, 1.0 / off - 1.0 / eta)
+        tail = np.exp(-0.5 * a * eta ** 2) / math.sqrt(2.0 * math.pi * a) * first
+        return np.where(x > 0, np.clip(ndtr(eta * math.sqrt(a)) - np.where(np.isfinite(tail), tail, 0.0), 0.0, 1.0), 0.0)
+
+
+def gammainc(a: float, x, iterations: int = 1000):
     """Regularised lower incomplete gamma P(a, x) for scalar a > 0 and array x >= 0."""
     x = np.asarray(x, dtype=float)
+    if a >= 1000.0:
+        return _gammainc_large(a, x)
     out = np.zeros_like(x)
     pos = x > 0
     if not pos.any():

@@ -255,22 +255,25 @@ def sale_property_reference(spark: SparkSession, root: str, threshold: float = F
 
     Exact matches score 1, fuzzy matches their similarity.  Among the matched
     certificates with a uprn (their own, or one filled from the same building)
-    the highest score wins, then the latest lodgement, then the larger
-    ``lmk_key``.  Sales without such a match keep null columns.  The choice is
+    an exact match wins, then the highest score, the latest lodgement and the
+    larger ``lmk_key``.  A fuzzy match counts for every sale at its address.  Sales without such a match keep null columns.  The choice is
     a partial aggregate per sale, so a sale with many matching certificates is
     combined map-side.
     """
     certs, sales = _keys(spark, root)
     exact = matching.exact_pairs(certs, sales)
     c, s = matching.fuzzy_inputs(certs, sales, exact)
-    fuzzy = matching.fuzzy_pairs(c, s, threshold)
+    pairs = matching.fuzzy_pairs(c, s, threshold)
+    at = s.withColumnRenamed("transaction_id", "_same")
+    fuzzy = (pairs.join(s, "transaction_id").join(at, ["postcode", "key"])
+             .select("lmk_key", F.col("_same").alias("transaction_id"), "score"))
     matched = (exact.select("lmk_key", "transaction_id", F.lit(1.0).alias("score"), F.lit("exact").alias("match"))
                .unionByName(fuzzy.select("lmk_key", "transaction_id", "score", F.lit("fuzzy").alias("match"))))
     refs = uprn_reuse(spark, root).where(F.col("uprn_filled").isNotNull()).select("lmk_key", "uprn_filled")
     lodged = read_table(spark, root, "energy_certificates").select("lmk_key", "lodgement_datetime")
     best = (matched.join(refs, "lmk_key").join(lodged, "lmk_key")
             .groupBy("transaction_id")
-            .agg(F.max(F.struct("score", "lodgement_datetime", "lmk_key", "uprn_filled", "match")).alias("_b")))
+            .agg(F.max(F.struct((F.col("match") == "exact").alias("_exact"), "score", "lodgement_datetime", "lmk_key", "uprn_filled", "match")).alias("_b")))
     ids = sales.select(F.col("id").alias("transaction_id"))
     return ids.join(best, "transaction_id", "left").select(
         "transaction_id", F.col("_b.lmk_key").alias("lmk_key"), F.col("_b.uprn_filled").alias("uprn"),
@@ -281,11 +284,14 @@ SALE_PROPERTY_REFERENCE_SQL = f"""
 WITH {_FUZZY_CTE},
 ref AS ({UPRN_REUSE_SQL}),
 mt AS (SELECT lmk_key, transaction_id, 1.0::DOUBLE AS score, 'exact' AS match FROM ex
-       UNION ALL SELECT lmk_key, transaction_id, score, 'fuzzy' FROM k WHERE rn = 1),
+       UNION ALL SELECT k.lmk_key, o.transaction_id, k.score, 'fuzzy' FROM k
+       JOIN s2 ON k.transaction_id = s2.transaction_id
+       JOIN s2 o ON o.postcode = s2.postcode AND o.b = s2.b WHERE k.rn = 1),
 cand AS (SELECT mt.*, ref.uprn_filled, c.lodgement_datetime FROM mt
          JOIN ref USING (lmk_key) JOIN energy_certificates c USING (lmk_key) WHERE ref.uprn_filled IS NOT NULL),
 b AS (SELECT *, row_number() OVER (PARTITION BY transaction_id
-                                   ORDER BY score DESC, lodgement_datetime DESC NULLS LAST, lmk_key DESC) AS rn
+                                   ORDER BY match = 'exact' DESC, score DESC, lodgement_datetime DESC NULLS LAST,
+                                   lmk_key DESC) AS rn
       FROM cand)
 SELECT sk.id AS transaction_id, b.lmk_key, b.uprn_filled AS uprn, b.score, b.match
 FROM sk LEFT JOIN b ON sk.id = b.transaction_id AND b.rn = 1

@@ -98,7 +98,6 @@ def run_monthly_updates(spark: SparkSession, base: DataFrame, changes: DataFrame
     partition, so repeating a release is harmless.  Returns the months applied
     in this run.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     reg_path, rej_path = f"{out}/register", f"{out}/rejects"
     done = _completed_releases(spark, reg_path)
     months = [r["release_month"] for r in
@@ -115,9 +114,10 @@ def run_monthly_updates(spark: SparkSession, base: DataFrame, changes: DataFrame
             continue
         release = changes.where(F.col("release_month") == F.lit(month))
         nxt, rejects = register.apply_release(current, release)
-        nxt.withColumn("release", F.lit(str(month))).write.mode("overwrite").partitionBy("release").parquet(reg_path)
-        rejects.withColumn("release", F.lit(str(month))).write.mode("overwrite") \
-            .partitionBy("release").parquet(rej_path)
+        # the register's partition marks the release as done, so it comes last
+        for rows, path in ((rejects, rej_path), (nxt, reg_path)):
+            rows.withColumn("release", F.lit(str(month))).write.mode("overwrite") \
+                .option("partitionOverwriteMode", "dynamic").partitionBy("release").parquet(path)
         current = spark.read.parquet(reg_path).where(F.col("release") == str(month)).drop("release")
         applied.append(str(month))
     return applied

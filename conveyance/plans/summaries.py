@@ -218,6 +218,11 @@ def ingest_postcode_directory(spark: SparkSession, root: str) -> DataFrame:
     return lookups.directory_columns(read_table(spark, root, "postcode_directory"))
 
 
+def write_postcode_directory(spark: SparkSession, root: str, out: str) -> None:
+    """Write the typed directory table for later joins (replaced on rerun)."""
+    ingest_postcode_directory(spark, root).write.mode("overwrite").parquet(out)
+
+
 INGEST_POSTCODE_DIRECTORY_SQL = """
 SELECT pcds AS postcode, rgn AS region_code, oseast1m AS easting, osnrth1m AS northing FROM postcode_directory
 """

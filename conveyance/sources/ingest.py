@@ -15,7 +15,7 @@ from conveyance.functions.dates import to_day
 from conveyance.sources.tables import PRICE_PAID_COLUMNS
 
 # A transaction id: an upper-case hexadecimal GUID in braces.
-TRANSACTION_ID_PATTERN = r"^\{[0-9A-F]{8}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{12}\}$"
+TRANSACTION_ID_PATTERN = r"^\{[0-9A-F]{8}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{12}\}\z"
 PROPERTY_TYPES = ["D", "S", "T", "F", "O"]
 NEW_BUILD_FLAGS = ["Y", "N"]
 DURATIONS = ["F", "L", "U"]

@@ -139,6 +139,7 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("header", "false")
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm")
             .option("mode", "PERMISSIVE")
+            .option("escape", '"')
             .csv(path))
 
 
@@ -146,11 +147,12 @@ def read_headered_csv(spark: SparkSession, path: str, schema: T.StructType) -> D
     """Read a headered CSV and select the declared columns by header name, then cast.
 
     Columns are matched by name rather than position, so extra or reordered
-    columns in the file do not matter.
+    columns in the file do not matter.  A header's case is ignored and its spaces
+    count as underscores (``Date Changed`` is ``date_changed``).
     """
     from pyspark.sql import functions as F
 
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-    lower = {c.lower(): c for c in raw.columns}
+    raw = spark.read.option("header", "true").option("inferSchema", "false").option("escape", '"').csv(path)
+    lower = {c.strip().lower().replace(" ", "_"): c for c in raw.columns}
     return raw.select([F.col(lower[f.name.lower()]).cast(f.dataType).alias(f.name)
                        for f in schema.fields])

@@ -92,6 +92,8 @@ def weekly_sales_stream(spark: SparkSession, stream: DataFrame, out: str, checkp
 
 def weekly_result(spark: SparkSession, out: str) -> DataFrame:
     table = VersionedTable(f"{out}/weekly").latest(spark)
+    if table is None:  # no file held an addition
+        return spark.createDataFrame([], "week_start date, sales long, mean_price double")
     return table.select("week_start", F.col("sales").cast("long"),
                         F.try_divide(F.col("price_sum").cast("double"), F.col("sales")).alias("mean_price"))
 
@@ -117,6 +119,8 @@ def tile_counts_stream(spark: SparkSession, stream: DataFrame, tiles: DataFrame,
 
 def tile_counts_result(spark: SparkSession, out: str) -> DataFrame:
     table = VersionedTable(f"{out}/tiles").latest(spark)
+    if table is None:  # no file held an addition
+        return spark.createDataFrame([], "tile_name string, sales long, price_sum long")
     return table.select("tile_name", F.col("sales").cast("long"), F.col("price_sum").cast("long"))
 
 

@@ -54,9 +54,8 @@ class VersionedTable:
         return None if last is None else table.where(F.col(BATCH) == last).drop(BATCH)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         df.withColumn(BATCH, F.lit(int(batch_id)).cast("long")).write.mode("overwrite") \
-            .partitionBy(BATCH).parquet(self.path)
+            .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(self.path)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
