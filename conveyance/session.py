@@ -24,6 +24,9 @@ DEFAULT_CONF = {
 }
 
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str = "local[*]", app: str = "conveyance",
                   shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
     """Create (or fetch) a session with the settings the operators assume."""
@@ -55,11 +58,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Uses a reliable checkpoint in the configured shared folder; without one,
     falls back to ``persist`` (memory and disk), which Spark recomputes from
-    lineage after an executor loss.
+    lineage after an executor loss.  Once the checkpoint is written, the shuffle
+    files behind it are freed at once, not when the driver next collects garbage.
     """
-    if checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    conf = df.sparkSession.conf
+    if checkpoint_dir(df.sparkSession) is None:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    before = conf.get(_FREE_SHUFFLES, None)
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # the setting holds for plans made after it
+    finally:
+        if before is None:
+            conf.unset(_FREE_SHUFFLES)
+        else:
+            conf.set(_FREE_SHUFFLES, before)
 
 
 _SHIPPED: set[str] = set()
