@@ -4,11 +4,11 @@ exact-under-threshold fuzzy match, and certificate history per property.
 The fuzzy match must not compare every certificate with every sale of a
 postcode (one postcode can hold a large share of all sales).  It is an
 edit-distance similarity join with prefix filtering: two keys within ``d``
-edits share at least ``max(len) - q + 1 - q d`` of their q-grams, so under a
-global order of grams (rarest first) their short prefixes must share a gram.
+edits share at least ``max(len) - q + 1 - q d`` of their q-grams, so under one
+order of a postcode's grams (rarest there first) their short prefixes must share a gram.
 Candidate pairs are produced by an equi-join on (postcode, gram) over those
-prefixes only, then verified with the true edit distance.  No pair that can
-reach the threshold is missed, and common grams never fan out.
+prefixes and compatible lengths only, then verified with the true edit distance.
+No pair that can reach the threshold is missed.
 """
 
 from __future__ import annotations
@@ -68,11 +68,12 @@ def _prefixes(grams: DataFrame, freq: DataFrame, id_col: str, q: int, threshold:
     ``M - q + 1 - q d`` grams, so the key's prefix of
     ``L - M + q d + 1 <= q (1 - threshold) L + 1`` grams must meet the partner's.
     """
-    ranked = grams.join(freq, ["gram", "occ"])
+    ranked = grams.join(freq, ["postcode", "gram", "occ"])
     order = Window.partitionBy(id_col).orderBy("df", "gram", "occ")
     limit = F.floor(F.lit(q * (1.0 - threshold)) * F.length("key")) + 1
     return (ranked.withColumn("_rank", F.row_number().over(order))
-            .where(F.col("_rank") <= limit).select(id_col, "postcode", "gram", "occ"))
+            .where(F.col("_rank") <= limit)
+            .select(id_col, "postcode", "gram", "occ", F.length("key").alias("length")))
 
 
 def fuzzy_pairs(certs: DataFrame, sales: DataFrame, threshold: float = 0.85, q: int = 2) -> DataFrame:
@@ -80,7 +81,7 @@ def fuzzy_pairs(certs: DataFrame, sales: DataFrame, threshold: float = 0.85, q:
 
     ``certs`` has (lmk_key, postcode, key); ``sales`` has (transaction_id,
     postcode, key).  Only sales in postcodes that hold a certificate take part.
-    Gram frequencies over both sides fix the global order; each key keeps its
+    Gram frequencies over both sides fix the order within a postcode; each key keeps its
     rarest ``floor(q (1 - threshold) len) + 1`` grams, enough for the count
     filter to guarantee a shared gram with any key it can match.  Keys shorter than q characters form a single whole-key gram and so
     only meet identical keys, which is all they can match.
@@ -93,18 +94,20 @@ def fuzzy_pairs(certs: DataFrame, sales: DataFrame, threshold: float = 0.85, q:
     # frequencies feed both the size check and the join: materialise each once
     cg = cut_lineage(_grams(certs, "lmk_key", q))
     sg = cut_lineage(_grams(sales, "transaction_id", q))
-    freq = cut_lineage(cg.select("gram", "occ").unionByName(sg.select("gram", "occ"))
-                       .groupBy("gram", "occ").agg(F.count(F.lit(1)).alias("df")))
+    freq = cut_lineage(cg.select("postcode", "gram", "occ").unionByName(sg.select("postcode", "gram", "occ"))
+                       .groupBy("postcode", "gram", "occ").agg(F.count(F.lit(1)).alias("df")))
     if fits_broadcast(freq):
         freq = F.broadcast(freq)
     cp = _prefixes(cg, freq, "lmk_key", q, threshold)
     sp = _prefixes(sg, freq, "transaction_id", q, threshold)
-    cand = cp.join(sp, ["postcode", "gram", "occ"]).select("lmk_key", "transaction_id").distinct()
+    slack = F.floor(F.lit(1.0 - threshold) * F.greatest("c.length", "s.length"))
+    same = [F.col(f"c.{name}") == F.col(f"s.{name}") for name in ("postcode", "gram", "occ")]
+    cand = (cp.alias("c").join(sp.alias("s"), [*same, F.abs(F.col("c.length") - F.col("s.length")) <= slack])
+            .select("lmk_key", "transaction_id").distinct())
     a = certs.select("lmk_key", F.col("key").alias("a"))
     b = sales.select("transaction_id", F.col("key").alias("b"))
     scored = (cand.join(a, "lmk_key").join(b, "transaction_id")
               .withColumn("_m", F.greatest(F.length("a"), F.length("b")))
-              .where(F.abs(F.length("a") - F.length("b")) <= F.floor(F.lit(1.0 - threshold) * F.col("_m")))
               .withColumn("_d", F.levenshtein("a", "b"))
               .withColumn("score", F.when(F.col("_m") == 0, F.lit(1.0))
                           .otherwise(F.lit(1.0) - F.col("_d") / F.col("_m")))
