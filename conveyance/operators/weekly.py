@@ -5,7 +5,8 @@ A weekly table has one row per observed week, so its size is bounded by the
 calendar span (about 52 rows a year) however many sales feed it.  The joins
 that align it with rate series and calendars are therefore written as
 equi-joins or as windows over calendar-sized tables, never as range joins
-against fact rows.
+against fact rows.  Each alignment keeps the weekly table's other columns, so
+several can follow one aggregation.
 """
 
 from __future__ import annotations
@@ -77,13 +78,13 @@ def align_step(weekly: DataFrame, changes: DataFrame, date: str = "change_date",
     resolve to the larger.
     """
     points = changes.groupBy(date).agg(F.max(rate).alias("_rate"))
-    stacked = (weekly.select("week_start", F.col("week_start").alias("_d"), F.lit(1).alias("_kind"),
+    stacked = (weekly.select("*", F.col("week_start").alias("_d"), F.lit(1).alias("_kind"),
                              F.lit(None).cast("double").alias("_rate"))
                .unionByName(points.select(F.lit(None).cast("date").alias("week_start"),
-                                          F.col(date).alias("_d"), F.lit(0).alias("_kind"), "_rate")))
+                                          F.col(date).alias("_d"), F.lit(0).alias("_kind"), "_rate"), allowMissingColumns=True))
     upto = Window.orderBy("_d", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (stacked.withColumn(out, F.last("_rate", ignorenulls=True).over(upto))
-            .where(F.col("_kind") == 1).select("week_start", out))
+            .where(F.col("_kind") == 1).select(*weekly.columns, out))
 
 
 def align_linear(weekly: DataFrame, series: DataFrame, date: str = "month_start",
@@ -93,11 +94,11 @@ def align_linear(weekly: DataFrame, series: DataFrame, date: str = "month_start"
     Uses the two consecutive series points that bracket the week start; equal
     to the point's value on an exact date; null outside the series' span.
     """
-    stacked = (weekly.select("week_start", F.col("week_start").alias("_d"), F.lit(1).alias("_kind"),
+    stacked = (weekly.select("*", F.col("week_start").alias("_d"), F.lit(1).alias("_kind"),
                              F.lit(None).cast("date").alias("_pd"), F.lit(None).cast("double").alias("_pr"))
                .unionByName(series.select(F.lit(None).cast("date").alias("week_start"),
                                           F.col(date).alias("_d"), F.lit(0).alias("_kind"),
-                                          F.col(date).alias("_pd"), F.col(rate).alias("_pr"))))
+                                          F.col(date).alias("_pd"), F.col(rate).alias("_pr")), allowMissingColumns=True))
     order = Window.orderBy("_d", "_kind")
     before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
@@ -112,7 +113,7 @@ def align_linear(weekly: DataFrame, series: DataFrame, date: str = "month_start"
     value = (F.when(F.col("_prev_d") == F.col("week_start"), F.col("_prev_r"))
              .when(F.col("_next_d").isNotNull() & F.col("_prev_d").isNotNull(),
                    F.col("_prev_r") + frac * (F.col("_next_r") - F.col("_prev_r"))))
-    return s.select("week_start", value.alias(out))
+    return s.select(*weekly.columns, value.alias(out))
 
 
 def event_weeks(events: DataFrame) -> DataFrame:
@@ -140,8 +141,8 @@ def tag_events(weekly: DataFrame, events: DataFrame) -> DataFrame:
     per_week = (event_weeks(events)
                 .groupBy("week_start")
                 .agg(F.array_sort(F.collect_list("label")).alias("events")))
-    return (weekly.select("week_start").join(per_week, "week_start", "left")
-            .select("week_start",
+    return (weekly.join(per_week, "week_start", "left")
+            .select(*weekly.columns,
                     F.coalesce(F.col("events"), F.array().cast("array<string>")).alias("events")))
 
 

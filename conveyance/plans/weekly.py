@@ -238,12 +238,9 @@ FROM wk LEFT JOIN g USING (week_start)
 
 def weekly_context(spark: SparkSession, root: str, since: _dt.date = SINCE) -> DataFrame:
     """Weekly sales figures beside the base rate, interpolated inflation and events."""
-    stats = weekly_sales(spark, root, since)
-    weeks = stats.select("week_start")
-    rate = weekly.align_step(weeks, _all_rate_changes(spark, root))
-    infl = weekly.align_linear(weeks, _all_months(spark, root))
-    events = weekly.tag_events(weeks, read_table(spark, root, "event_calendar"))
-    return (stats.join(rate, "week_start").join(infl, "week_start").join(events, "week_start")
+    rated = weekly.align_step(weekly_sales(spark, root, since), _all_rate_changes(spark, root))
+    indexed = weekly.align_linear(rated, _all_months(spark, root))
+    return (weekly.tag_events(indexed, read_table(spark, root, "event_calendar"))
             .select("week_start", "sales", "mean_price", "base_rate", "inflation", "events"))
 
 

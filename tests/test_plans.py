@@ -29,3 +29,8 @@ def test_year_and_town_filters_reach_the_scan(spark):
 def test_only_needed_columns_are_read(spark):
     plan = _plan(weekly.sales_per_week(spark, scale_dir("sf0.001")))
     assert "ReadSchema: struct<price:bigint,date_of_transfer:timestamp_ntz>" in plan
+
+
+def test_weekly_context_scans_sales_once(spark):
+    plan = _plan(weekly.weekly_context(spark, scale_dir("sf0.001")))
+    assert plan.count("price_paid.parquet") == 1
