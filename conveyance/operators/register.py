@@ -4,7 +4,7 @@ change (C) and delete (D) files.
 Rules, per transaction id and release (releases in month order):
 * a D removes the id (a D for an absent id is ignored and rejected);
 * otherwise the release's winning row -- larger price, then larger postcode,
-  nulls last -- replaces the id's row; an A inserts an absent id, a C for an
+  nulls last, then an A before a C, then larger other columns -- replaces the id's row; an A inserts an absent id, a C for an
   absent id is ignored and rejected.
 Exact repeats within a release collapse first, so re-applying a release
 changes nothing.
@@ -41,7 +41,7 @@ def collapse_releases(changes: DataFrame) -> DataFrame:
     """One event per (transaction_id, release_month): kind D, A or C and the winning row."""
     status = F.col("record_status_monthly_file_only")
     row = F.struct(*[F.col(c) for c in _VALUE_COLUMNS])
-    rank = F.struct(F.col("price"), F.col("postcode").isNotNull(), F.col("postcode"))
+    rank = F.struct("price", "postcode", status == "A", *[c for c in _VALUE_COLUMNS if c not in ("price", "postcode")])
     non_delete = status != "D"
     grouped = changes.groupBy("transaction_id", "release_month").agg(
         F.max(F.when(status == "D", 1).otherwise(0)).alias("_has_d"),

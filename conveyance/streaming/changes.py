@@ -51,8 +51,8 @@ def _changed_additions(seen: VersionedTable, batch: DataFrame, batch_id: int):
     if prev is None:
         prev = spark.createDataFrame([], cand.schema)
     joined = cand.alias("c").join(prev.alias("p"), "transaction_id", "left")
-    c_key = F.struct(F.col("c.release_month"), F.col("c.price"))
-    p_key = F.struct(F.col("p.release_month"), F.col("p.price"))
+    order = ("release_month", "price", "date_of_transfer", "postcode")
+    c_key, p_key = (F.struct(*[F.col(f"{side}.{name}") for name in order]) for side in ("c", "p"))
     better = F.col("p.release_month").isNull() | (c_key < p_key)
     changed = joined.where(better)
     new_rows = changed.select("transaction_id", *[F.col(f"c.{c}").alias(c) for c in

@@ -88,3 +88,12 @@ def test_release_by_release_job_resumes(spark):
     expected, _ = register.apply_changes(base, changes)
     assert_rows_equal([tuple(r) for r in plan.latest_register(spark, out).collect()],
                       [tuple(r) for r in expected.collect()])
+
+
+def test_tied_rows_of_a_release_have_one_winner(spark):
+    """An add and a change with equal price and postcode: the add wins in either order."""
+    month = dt.date(2023, 1, 1)
+    tied = [_sale("{1}", 100, "AB1 2CD", status, month) for status in ("A", "C")]
+    for rows in (tied, tied[::-1]):
+        events = register.collapse_releases(spark.createDataFrame(rows, MONTHLY_CHANGES_SCHEMA).coalesce(1))
+        assert [row["kind"] for row in events.collect()] == ["A"]
