@@ -45,7 +45,7 @@ def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def attach(fact: DataFrame, lookup: DataFrame, key: str, how: str = "left",
+def attach(fact: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "left",
            limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join a lookup to a fact table on ``key``; broadcast the lookup only when
     its size is checked to be within ``limit`` rows."""

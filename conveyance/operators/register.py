@@ -90,6 +90,21 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataF
     return register, rejects
 
 
+def version_history(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each sale with the releases that brought it and ended it.
+
+    ``valid_from`` is null for the starting table, ``valid_to`` for current
+    versions.  A release that brings the same values starts no new version.
+    """
+    applied = _resolve(_events(dedupe(base).select(*SALE_COLUMNS), collapse_releases(changes))).where("applied")
+    order = Window.partitionBy("transaction_id").orderBy(F.col("release_month").asc_nulls_first())
+    changed = (applied.withColumn("_before", F.lag("row").over(order))
+               .where(~F.col("row").eqNullSafe(F.col("_before")))
+               .withColumn("valid_to", F.lead("release_month").over(order)))
+    return changed.where(F.col("row").isNotNull()).select(
+        "transaction_id", "row.*", F.col("release_month").alias("valid_from"), "valid_to")
+
+
 def apply_release(register: DataFrame, release: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply one release's change rows to a register; returns (register, rejects).
 

@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from conveyance.functions.addresses import address_key
 from conveyance.functions.dates import to_day
-from conveyance.operators import matching
+from conveyance.functions.postcodes import canonical_postcode
+from conveyance.operators import lookups, matching
 from conveyance.sources.tables import read_table
 
 FUZZY_THRESHOLD = 0.85
@@ -296,3 +298,54 @@ b AS (SELECT *, row_number() OVER (PARTITION BY transaction_id
 SELECT sk.id AS transaction_id, b.lmk_key, b.uprn_filled AS uprn, b.score, b.match
 FROM sk LEFT JOIN b ON sk.id = b.transaction_id AND b.rn = 1
 """
+
+
+def sale_postcode_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct sale with a postcode that the directory knows, and how it was found.
+
+    ``as_written``, ``reformatted`` (its canonical form), ``same_address`` (the
+    only known postcode on records of that address and district) or ``none``.
+    """
+    known = read_table(spark, root, "postcode_directory").select(F.col("pcds").alias("found")).distinct()
+    district = F.coalesce(F.regexp_replace(F.upper("district"), r"^\s+|\s+$", ""), F.lit(""))
+    sales = matching.distinct_sales(read_table(spark, root, "price_paid").select(
+        "transaction_id", "postcode", "saon", "paon", "street", "district"))
+    sales = sales.select("transaction_id", "postcode", F.col("street").rlike(r"\S").alias("has_street"),
+                         address_key("saon", "paon", "street").alias("address"), district.alias("district"))
+    certs = read_table(spark, root, "energy_certificates").withColumnRenamed("local_authority_label", "district")
+
+    # texts repeat across sales, so each distinct one is looked up once
+    texts = sales.select("postcode").where("postcode IS NOT NULL").distinct()
+    forms = texts.select("postcode", F.posexplode(F.array("postcode", canonical_postcode("postcode"))).alias("form", "found"))
+    own = lookups.attach(forms, known, "found", "inner").groupBy("postcode").agg(
+        F.min(F.struct("form", "found")).alias("own"))
+    sales = lookups.attach(sales, own, "postcode")
+
+    evidence = (sales.select("address", "district", canonical_postcode("postcode").alias("found"))
+                .union(certs.select(address_key("address1", "address2"), district, canonical_postcode("postcode"))).distinct())
+    shared = (lookups.attach(evidence, known, "found", "inner").groupBy("address", "district")
+              .agg(F.min("found").alias("shared"), F.max("found").alias("last")).where("shared = last").drop("last"))
+    lost = sales.where("own IS NULL AND has_street").join(shared, ["address", "district"]).select("transaction_id", "shared")
+    method = (F.when(F.col("own.form") == 0, "as_written").when(F.col("own.form") == 1, "reformatted")
+              .when(F.col("shared").isNotNull(), "same_address").otherwise("none"))
+    return sales.join(lost, "transaction_id", "left").select(
+        "transaction_id", "postcode", F.coalesce("own.found", "shared").alias("repaired_postcode"), method.alias("method"))
+
+
+SALE_POSTCODE_REPAIR_SQL = f"""
+WITH s AS (SELECT DISTINCT transaction_id, postcode, {_CANON.format(c='postcode')} AS canon, street,
+                  {_NORM.format(c="concat_ws(' ', saon, paon, street)")} AS address, coalesce(upper(trim(district)), '') AS district
+           FROM price_paid),
+e AS (SELECT address, district, canon FROM s
+      UNION SELECT {_NORM.format(c="concat_ws(' ', address1, address2)")}, coalesce(upper(trim(local_authority_label)), ''),
+                   {_CANON.format(c='postcode')} FROM energy_certificates),
+one AS (SELECT address, district, min(canon) AS shared FROM e WHERE canon IN (SELECT pcds FROM postcode_directory)
+        GROUP BY ALL HAVING count(DISTINCT canon) = 1),
+m AS (SELECT s.*, CASE WHEN postcode IN (SELECT pcds FROM postcode_directory) THEN 'as_written'
+                       WHEN canon IN (SELECT pcds FROM postcode_directory) THEN 'reformatted'
+                       WHEN trim(street) <> '' AND shared IS NOT NULL THEN 'same_address' ELSE 'none' END AS method, shared
+      FROM s LEFT JOIN one USING (address, district))
+SELECT transaction_id, postcode, CASE method WHEN 'as_written' THEN postcode WHEN 'reformatted' THEN canon
+                                             WHEN 'same_address' THEN shared END AS repaired_postcode, method
+FROM m
+"""

@@ -1,7 +1,8 @@
-"""Modelling preparation and a least-squares price model."""
+"""Modelling preparation, a least-squares price model, and how well such models predict."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conveyance.functions.postcodes import canonical_postcode, matches_pattern, postcode_area
+from conveyance.operators.least_squares import cross_products, grouped_sums, level_columns, solve
 from conveyance.operators.register import dedupe
+from conveyance.plans.properties import sale_feature_table
 from conveyance.sources.tables import read_table
 
 
@@ -75,3 +78,69 @@ def price_regression(spark: SparkSession, root: str) -> DataFrame:
 def save_price_model(spark: SparkSession, root: str, path: str) -> None:
     """Fit the price model and save it (overwriting an earlier save)."""
     price_model(regression_frame(spark, root)).write().overwrite().save(path)
+
+
+def price_model_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """For each year after the first, how well a model of log price fitted to all earlier years predicts it.
+
+    A row is scored only where the earlier years determine its prediction, so
+    areas and types not seen before stay out.
+    """
+    rows = regression_frame(spark, root).where("price >= 1").select(
+        F.col("year").cast("int").alias("year"), "area", "property_type", F.col("year").alias("year_no"),
+        F.log("price").alias("log_price"))
+    first = rows.agg(F.min("year_no")).first()[0]
+    cells = grouped_sums(rows.withColumn("year_no", F.col("year_no") - F.lit(first)), ["year", "area", "property_type"],
+                         ["year_no", "log_price"])
+    columns, width = level_columns(cells, ["area", "property_type"], 3)
+    gram, train_rows, out = np.zeros((width, width)), 0, []
+    terms = np.delete(np.arange(width), 1)  # all but the target
+    for year in sorted(cells["year"].unique()):
+        now = (cells["year"] == year).to_numpy()
+        part = cells[now]
+        if train_rows:
+            solution, free = solve(gram[np.ix_(terms, terms)], gram[terms, 1])
+            design = np.zeros((len(part), width))
+            design[:, 0], design[:, 2] = year - first, 1
+            np.put_along_axis(design, columns[now], 1, axis=1)
+            design = design[:, terms]
+            known = np.all(np.abs(design @ free) < 1e-6 * np.linalg.norm(free, axis=0), axis=1)
+            n, total, squares = (part[name].to_numpy(float)[known] for name in ("n", "s1", "p1_1"))
+            guess, scored = design[known] @ solution, int(n.sum())
+            errors = float((squares - 2 * guess * total + n * guess ** 2).sum())
+            varied = scored and part["lowest"][known].min() < part["highest"][known].max()
+            spread = float(squares.sum() - total.sum() ** 2 / scored) if varied else 0.0
+            out.append((int(year), train_rows, scored, int(part["n"].sum()) - scored,
+                        1 - errors / spread if varied else None,
+                        float((n * guess - total).sum() / scored) if scored else None))
+        gram += cross_products(part, columns[now], 2, width)
+        train_rows += int(part["n"].sum())
+    return spark.createDataFrame(out, "year int, train_rows bigint, scored_rows bigint, unscored_rows bigint, r2 double, "
+                                      "bias double")
+
+
+def price_model_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Share of log-price variance explained by the plain model, by yearly levels, and by certificate details too."""
+    rows = sale_feature_table(spark, root).dropna(subset=["log_price", "area", "floor_area", "number_habitable_rooms"])
+    numbers = ["year_no", "log_area", "number_habitable_rooms", "current_energy_efficiency", "log_price"]
+    factors = ["area", "property_type", "year", "built_form"]
+    cells = grouped_sums(
+        rows.select("area", "property_type", "year", F.coalesce("built_form", F.lit("")).alias("built_form"),
+                    (F.col("year") - 2000.0).alias("year_no"), F.log("floor_area").alias("log_area"),
+                    *[F.col(name).cast("double").alias(name) for name in (*numbers[2:4], "log_price")]), factors, numbers)
+    n_rows = int(cells["n"].sum())
+    columns, width = level_columns(cells, factors, len(numbers) + 1)
+    gram = cross_products(cells, columns, len(numbers), width)
+    places, years, forms = (sorted({*columns[:, at].ravel().tolist()}) for at in ([0, 1], [2], [3]))
+    target, intercept = len(numbers) - 1, len(numbers)
+    models = {"plain": [0, intercept, *places], "yearly": [intercept, *places, *years],
+              "property": [1, 2, 3, intercept, *places, *years, *forms]}
+    out = []
+    for name, terms in models.items():
+        r2 = None
+        if n_rows and cells["lowest"].min() < cells["highest"].max():
+            solution, _ = solve(gram[np.ix_(terms, terms)], gram[terms, target])
+            residual = gram[target, target] - solution @ gram[terms, target]
+            r2 = float(1 - residual / (gram[target, target] - gram[intercept, target] ** 2 / n_rows))
+        out.append((name, n_rows, r2))
+    return spark.createDataFrame(out, "model string, n_rows bigint, r2 double")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from conveyance.operators import audits, ranks
+from conveyance.operators.register import dedupe
 from conveyance.sources.tables import read_table
 
 
@@ -209,3 +210,43 @@ TOWN_DISTRICT_PAIRS_SQL = """
 WITH p AS (SELECT town_city, district, count(*) AS sales FROM price_paid GROUP BY ALL)
 SELECT town_city, district, sales, sales / sum(sales) OVER (PARTITION BY district) AS district_share FROM p
 """
+
+
+def suspect_prices(spark: SparkSession, root: str, factor: int = 10, min_peers: int = 3) -> DataFrame:
+    """Sales priced over ``factor`` times above or below all other sales at their postcode.
+
+    Such a sale is the dearest or cheapest of its postcode, so two sales from
+    each end of a postcode's prices decide; ranks are limited before the shuffle.
+    """
+    sales = dedupe(read_table(spark, root, "price_paid").select("transaction_id", "price", "date_of_transfer", "postcode")) \
+        .where(F.col("postcode").rlike(r"\S") & (F.col("price") >= 1))
+
+    def end(name: str, order: Column, peer: Column) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("postcode").orderBy(order, "transaction_id"))
+        return (sales.withColumn("rank", rank).where("rank <= 2").groupBy("postcode")
+                .agg(F.min_by(F.struct("transaction_id", "price", "date_of_transfer"), "rank").alias(name),
+                     peer.alias(f"{name}_peer")))
+
+    both = (sales.groupBy("postcode").agg((F.count("*") - 1).alias("peers")).where(F.col("peers") >= min_peers)
+            .join(end("top", F.desc("price"), F.min("price")), "postcode")
+            .join(end("low", F.asc("price"), F.max("price")), "postcode"))
+    high = F.when(F.col("top.price") > factor * F.col("top_peer"), F.struct(
+        F.lit("high").alias("kind"), F.col("top").alias("sale"), F.col("low.price").alias("lowest_peer"),
+        F.col("top_peer").alias("highest_peer")))
+    low = F.when(factor * F.col("low.price") < F.col("low_peer"), F.struct(
+        F.lit("low").alias("kind"), F.col("low").alias("sale"), F.col("low_peer").alias("lowest_peer"),
+        F.col("top.price").alias("highest_peer")))
+    return (both.select("postcode", "peers", F.explode(F.array_compact(F.array(high, low))).alias("found"))
+            .select("found.sale.*", "postcode", "found.kind", "peers", "found.lowest_peer", "found.highest_peer"))
+
+
+SUSPECT_PRICES_SQL = r"""
+WITH s AS (SELECT DISTINCT transaction_id, price, date_of_transfer, postcode FROM price_paid
+           WHERE regexp_matches(postcode, '\S') AND price >= 1),
+p AS (SELECT *, count(*) OVER others AS peers, min(price) OVER others AS lowest_peer, max(price) OVER others AS highest_peer
+      FROM s WINDOW others AS (PARTITION BY postcode ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+                               EXCLUDE CURRENT ROW))
+SELECT transaction_id, price, date_of_transfer, postcode, CASE WHEN price > 10 * highest_peer THEN 'high' ELSE 'low' END AS kind,
+       peers, lowest_peer, highest_peer
+FROM p WHERE peers >= 3 AND (price > 10 * highest_peer OR 10 * price < lowest_peer)
+"""

@@ -88,6 +88,16 @@ def apply_monthly_changes(spark: SparkSession, root: str) -> DataFrame:
     return current
 
 
+def register_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each sale and the releases between which it was valid, to read the register as of any month."""
+    return register.version_history(read_table(spark, root, "price_paid"), read_table(spark, root, "monthly_changes"))
+
+
+def write_register_history(spark: SparkSession, root: str, out: str) -> None:
+    """Write the history table (overwritten as a whole on rerun)."""
+    register_history(spark, root).write.mode("overwrite").parquet(out)
+
+
 def run_monthly_updates(spark: SparkSession, base: DataFrame, changes: DataFrame, out: str) -> list[str]:
     """Apply releases one at a time, each exactly once and in month order.
 

@@ -62,6 +62,31 @@ FROM price_paid p LEFT JOIN pt ON p.postcode = pt.postcode
 """
 
 
+def tile_price_level(spark: SparkSession, root: str) -> DataFrame:
+    """Each tile's prices relative to the country's for the same year and property type (1.1: ten percent dearer).
+
+    Sales collapse to one row per postcode, year and type before they meet the directory.
+    """
+    like = ["year", "property_type"]
+    sums = (read_table(spark, root, "price_paid").where("price >= 1")
+            .groupBy("postcode", F.year("date_of_transfer").alias("year"), "property_type")
+            .agg(F.count("*").alias("n"), F.sum(F.log("price")).alias("logs")))
+    country = sums.groupBy(*like).agg((F.sum("logs") / F.sum("n")).alias("mean"))
+    placed = lookups.attach(lookups.attach(sums, country, like), _tile_lookup(spark, root), "postcode")
+    excess = F.sum(F.col("logs") - F.col("n") * F.col("mean")) / F.sum("n")
+    return placed.where("tile_name IS NOT NULL").groupBy("tile_name").agg(
+        F.sum("n").alias("sales"), F.exp(excess).alias("price_level"))
+
+
+TILE_PRICE_LEVEL_SQL = f"""
+WITH {_TILE_SQUARES_CTE},
+e AS (SELECT postcode, ln(price) - avg(ln(price)) OVER (PARTITION BY year(date_of_transfer), property_type) AS excess
+      FROM price_paid WHERE price >= 1)
+SELECT pt.tile_name, count(*) AS sales, exp(avg(excess)) AS price_level
+FROM e JOIN pt USING (postcode) WHERE pt.tile_name IS NOT NULL GROUP BY pt.tile_name
+"""
+
+
 def spatial_join_tiles(spark: SparkSession, root: str) -> DataFrame:
     """Directory postcodes joined to every tile polygon they intersect, edges included."""
     coords = lookups.directory_columns(read_table(spark, root, "postcode_directory")) \
