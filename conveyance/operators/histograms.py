@@ -74,7 +74,7 @@ def histogram_right(values: DataFrame, value: str, bins: int = 250) -> DataFrame
     Edges are equally spaced from min to max and the first edge is then
     lowered by 0.1% of the range, so the minimum falls in bin 1.  When min
     equals max the edges instead span min - 0.1%|min| to max + 0.1%|max|
-    (0.001 either way at zero).
+    (0.001 either way at zero), and with an even number of bins the lower half ends in that value.
     """
     spark = values.sparkSession
     lo, hi = _range(values, value)
@@ -87,7 +87,8 @@ def histogram_right(values: DataFrame, value: str, bins: int = 250) -> DataFrame
     first = F.when(same, start).otherwise(start - (hi - lo) * 0.001)
 
     def edge(i: Column) -> Column:
-        return F.when(i <= 0, first).when(i >= bins, stop).otherwise(start + i * w)
+        middle = same & (i * 2 == bins)  # exactly the one value, whatever the rounding
+        return F.when(i <= 0, first).when(i >= bins, stop).when(middle, lo).otherwise(start + i * w)
 
     x = F.col(value).cast("double")
     guess = F.ceil((x - start) / w).cast("int")

@@ -35,11 +35,15 @@ def change_stream(spark: SparkSession, source: str, file_name: str | None = None
     return reader.parquet(source)
 
 
+# The smallest row in this order is an id's first addition.
+_ADDITION_ORDER = ["release_month", "price", "no_postcode", "postcode", "date_of_transfer"]
+
+
 def _first_additions(batch: DataFrame) -> DataFrame:
-    """Per id in a batch: its earliest-release A row (ties to the smaller price)."""
-    adds = batch.where(F.col("record_status_monthly_file_only") == "A")
+    """Per id in a batch: its earliest-release A row (ties to the smaller price, then postcode, nulls last)."""
+    adds = batch.where(F.col("record_status_monthly_file_only") == "A").withColumn("no_postcode", F.col("postcode").isNull())
     return (adds.groupBy("transaction_id")
-            .agg(F.min(F.struct("release_month", "price", "date_of_transfer", "postcode")).alias("_r"))
+            .agg(F.min(F.struct(*_ADDITION_ORDER)).alias("_r"))
             .select("transaction_id", "_r.*"))
 
 
@@ -51,14 +55,12 @@ def _changed_additions(seen: VersionedTable, batch: DataFrame, batch_id: int):
     if prev is None:
         prev = spark.createDataFrame([], cand.schema)
     joined = cand.alias("c").join(prev.alias("p"), "transaction_id", "left")
-    order = ("release_month", "price", "date_of_transfer", "postcode")
-    c_key, p_key = (F.struct(*[F.col(f"{side}.{name}") for name in order]) for side in ("c", "p"))
+    c_key, p_key = (F.struct(*[F.col(f"{side}.{name}") for name in _ADDITION_ORDER]) for side in ("c", "p"))
     better = F.col("p.release_month").isNull() | (c_key < p_key)
     changed = joined.where(better)
-    new_rows = changed.select("transaction_id", *[F.col(f"c.{c}").alias(c) for c in
-                                                  ["release_month", "price", "date_of_transfer", "postcode"]])
+    new_rows = changed.select("transaction_id", *[F.col(f"c.{c}").alias(c) for c in _ADDITION_ORDER])
     old_rows = changed.where(F.col("p.release_month").isNotNull()).select(
-        "transaction_id", *[F.col(f"p.{c}").alias(c) for c in ["release_month", "price", "date_of_transfer", "postcode"]])
+        "transaction_id", *[F.col(f"p.{c}").alias(c) for c in _ADDITION_ORDER])
     updated = prev.join(new_rows.select("transaction_id"), "transaction_id", "left_anti").unionByName(new_rows)
     seen.write(updated, batch_id)
     return old_rows, new_rows

@@ -107,8 +107,9 @@ def test_histograms_left_and_right(spark):
 def test_histograms_with_a_single_value(spark):
     df = spark.createDataFrame([(7,), (7,)], "v bigint")
     left = [r["count"] for r in histograms.histogram_left(df, "v", 4).orderBy("bin").collect()]
-    right = [r["count"] for r in histograms.histogram_right(df, "v", 4).orderBy("bin").collect()]
-    assert left == [2, 0, 0, 0] and sum(right) == 2
+    right = histograms.histogram_right(df, "v", 4).orderBy("bin").collect()
+    assert left == [2, 0, 0, 0] and [r["count"] for r in right] == [0, 2, 0, 0]
+    assert right[1]["upper"] == right[2]["lower"] == 7
 
 
 def test_nth_last_week_of_a_short_year(spark):

@@ -68,3 +68,12 @@ def test_weekly_and_tile_streams_in_many_batches(spark):
         F.count(F.lit(1)).alias("sales"), F.sum("price").alias("price_sum"))
     assert_rows_equal([tuple(r) for r in changes.tile_counts_result(spark, out2).collect()],
                       [tuple(r) for r in expected.collect()])
+
+
+def test_tied_additions_go_to_the_smaller_postcode_and_nulls_last(spark):
+    rows = [("{1}", None, 1), ("{1}", "XE2 1AA", 1), ("{1}", "XE1 1AA", 2), ("{2}", None, 3)]
+    adds = spark.createDataFrame(rows, "transaction_id string, postcode string, day int").selectExpr(
+        "transaction_id", "postcode", "'A' AS record_status_monthly_file_only", "DATE'2023-01-01' AS release_month",
+        "100L AS price", "date_add(DATE'2022-01-01', day) AS date_of_transfer")
+    found = {row.transaction_id: row.postcode for row in changes._first_additions(adds).collect()}
+    assert found == {"{1}": "XE1 1AA", "{2}": None}
