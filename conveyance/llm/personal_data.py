@@ -106,14 +106,12 @@ def _ssn(value: str, key: bytes) -> str | None:
     return _digits(value, value.replace("-", ""), valid, key, "ssn")
 
 
-def _phone(value: str, key: bytes) -> str | None:
-    def valid(digits: str) -> bool:
-        return digits[0] > "1" and digits[3] > "1"
-
+def _phone(value: str, key: bytes) -> str:
+    """The written form alone makes a telephone number, so any ten digits stand for any others."""
     lead = re.match(r"\+1[ .-]?", value)
     rest = value[lead.end():] if lead else value
-    new = _digits(rest, re.sub(r"\D", "", rest), valid, key, "phone")
-    return new and value[:len(value) - len(rest)] + new
+    new = permute(int(re.sub(r"\D", "", rest)), 10 ** 10, key, "phone")
+    return value[:len(value) - len(rest)] + _fill(rest, str(new).zfill(10))
 
 
 def _digits(form: str, digits: str, valid: Callable[[str], bool], key: bytes, kind: str) -> str | None:

@@ -178,6 +178,14 @@ def test_pseudonyms_keep_format_and_links():
     assert len({personal_data.permute(n, 1000, key, "x") for n in range(1000)}) == 1000
 
 
+def test_telephone_numbers_of_any_area_are_replaced():
+    # invented numbers
+    for value in ("+1 (017) 555-7713", "+1 (171) 055-2028", "(000) 100-0000", "123-456-7890"):
+        new, kinds = personal_data.pseudonymised(f"call {value} now", b"k" * 32)
+        assert kinds == ["phone"] and value not in new
+        assert re.sub(r"\d", "0", new.replace("+1", "")) == re.sub(r"\d", "0", f"call {value} now".replace("+1", ""))
+
+
 def test_empty_tables_give_empty_results(empty):
     assert lines.drop_repeated_lines(empty).count() == 0
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
