@@ -2,7 +2,8 @@
 
 Every line that speaks of a licence is a notice.  Distinct notices and the
 templates become sparse TF-IDF vectors, and a notice takes the template with the
-largest cosine.  A file without a notice of its own inherits from the nearest
+largest cosine.  A notice that grants a licence no template knows makes the file's
+licence unknown.  A file without a notice of its own inherits from the nearest
 directory at or above it that holds a licence file.
 """
 
@@ -11,24 +12,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Wording by which projects name their licence, by SPDX identifier.
+#: Wordings by which projects name their licence, one a line, by SPDX identifier.
 NOTICES = {
+    "AGPL-3.0": "Licensed under the GNU Affero General Public License, version 3",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "BSD-3-Clause": "Use of this source code is governed by a BSD-style license with three clauses",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License\n"
+                 "Licensed under CC BY 4.0",
+    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0\n"
+                    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0\nThis work is licensed under a Creative Commons "
+                       "Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0\nThis work is licensed under a Creative Commons "
+                       "Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0\n"
+                    "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0\n"
+                    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "EPL-2.0": "Made available under the terms of the Eclipse Public License 2.0",
+    "GPL-2.0": "Licensed under the GNU General Public License, version 2",
     "GPL-3.0": "Licensed under the GNU General Public License, version 3",
     "ISC": "Released under the ISC License",
     "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
     "MIT": "Released under the MIT License",
     "MPL-2.0": "This source code is subject to the terms of the Mozilla Public License, version 2.0",
 }
+#: Licence of a file whose notice is like no template.
+UNKNOWN = "unknown"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([^a-z].*)?$"
 _SPEAKS_OF_LICENCE = r"(?i)licen[cs]e"
+#: Lines that grant or name a licence, unlike those that only mention one or point to the licence file.
+_GRANTS_LICENCE = (r"(?i:licen[cs]ed|licen[cs]e(-identifier)?\s*[:=]|\b(under|governed|subject|terms|proprietary|commercial)\b)"
+                   r"|\b\p{Lu}[\w.-]*\s+(?i:licen[cs]e)\b")
+_POINTS_TO_FILE = r"(?i)\b(see|in|read)\s+(the\s+|our\s+)?(accompanying\s+)?(licen[cs]e|copying|notice)\b"
 
 
 def notice_templates(spark: SparkSession, notices: dict[str, str] | None = None) -> DataFrame:
-    """Templates as a table of license and notice."""
-    return spark.createDataFrame(list((notices or NOTICES).items()), "license string, notice string")
+    """Templates as a table of license and notice, with a row for each line of a licence's wordings."""
+    rows = [(name, line) for name, wordings in (notices or NOTICES).items() for line in wordings.splitlines()]
+    return spark.createDataFrame(rows, "license string, notice string")
 
 
 def _terms(notice: Column) -> Column:
@@ -46,7 +69,7 @@ def match_notices(notices: DataFrame, templates: DataFrame, least: float) -> Dat
             F.count("*").alias("tf"))
 
     found = counted(notices, "notice", "n")
-    known = counted(templates, "license")
+    known = counted(templates.withColumn("wording", F.col("notice")), "license", "wording")
     total = notices.agg(F.sum("n").alias("total"))
     spread = found.groupBy("term").agg(F.sum("n").alias("df"))
     idf = spread.join(F.broadcast(total)).select("term", F.log(1 + F.col("total") / F.col("df")).alias("idf"))
@@ -55,8 +78,9 @@ def match_notices(notices: DataFrame, templates: DataFrame, least: float) -> Dat
     # a template's word that no notice has still counts in its length
     rare = F.coalesce("idf", F.log(F.lit(2.0)))
     known = known.join(idf, "term", "left").withColumn("tw", F.col("tf") * rare).drop("idf", "tf")
-    known = known.withColumn("template_length", F.sqrt(F.sum(F.col("tw") * F.col("tw")).over(Window.partitionBy("license"))))
-    products = (weighed.join(known, "term").groupBy("notice", "license", "template_length")
+    one = Window.partitionBy("license", "wording")
+    known = known.withColumn("template_length", F.sqrt(F.sum(F.col("tw") * F.col("tw")).over(one)))
+    products = (weighed.join(known, "term").groupBy("notice", "license", "wording", "template_length")
                 .agg(F.sum(F.col("w") * F.col("tw")).alias("product")))
     cosine = F.col("product") / (F.col("length") * F.col("template_length"))
     best = F.min(F.struct((-cosine).alias("away"), "license"))
@@ -68,7 +92,9 @@ def file_licenses(files: DataFrame, templates: DataFrame, least: float = 0.7) ->
     """Licence of every file: path, license, similarity, and licensed_by, the directory it is inherited from.
 
     ``files`` has path (parts joined by /) and text; all lines of a text are read.
-    A file with several notices takes the most similar.  licensed_by is null for a
+    A file with several notices takes the most similar.  If none is like a template but
+    one grants a licence, license is UNKNOWN and similarity null, for the file and for
+    those that inherit from it.  licensed_by is null for a
     file's own notice, "" is the top directory.  Without any licence, or without a
     path, the last three columns are null unless the file has its own notice.
     Repeated rows each give a row.
@@ -76,8 +102,12 @@ def file_licenses(files: DataFrame, templates: DataFrame, least: float = 0.7) ->
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_SPEAKS_OF_LICENCE))
     notices = files.select("path", F.explode(F.transform(lines, lambda line: F.trim(line))).alias("notice"))
     matched = match_notices(notices.groupBy("notice").agg(F.count("*").alias("n")), templates, least)
-    own = (notices.join(matched, "notice").groupBy("path")
-           .agg(F.min(F.struct((-F.col("similarity")).alias("away"), "license")).alias("own")))
+    grants = F.col("notice").rlike(_GRANTS_LICENCE) & ~F.col("notice").rlike(_POINTS_TO_FILE)
+    # an unknown licence is further away than any known one
+    nearness = F.struct((-F.coalesce("similarity", F.lit(0.0))).alias("away"),
+                        F.coalesce("license", F.lit(UNKNOWN)).alias("license"))
+    own = (notices.join(matched, "notice", "left").filter(F.col("license").isNotNull() | grants)
+           .groupBy("path").agg(F.min(nearness).alias("own")))
 
     parts = F.split("path", "/")
     folder = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
@@ -94,5 +124,6 @@ def file_licenses(files: DataFrame, templates: DataFrame, least: float = 0.7) ->
 
     rows = (files.select("path", folder.alias("folder")).join(own, "path", "left").join(nearest, "folder", "left"))
     chosen = F.coalesce("own", "nearest.inherited")
-    return rows.select("path", chosen["license"].alias("license"), (-chosen["away"]).alias("similarity"),
+    similarity = F.when(chosen["license"] != UNKNOWN, -chosen["away"])
+    return rows.select("path", chosen["license"].alias("license"), similarity.alias("similarity"),
                        F.when(F.col("own").isNull(), F.col("nearest.above")).alias("licensed_by"))

@@ -39,6 +39,18 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     assert licenses.file_licenses(files.limit(0), licenses.notice_templates(spark)).count() == 0
 
 
+def test_notices_without_a_template_are_not_inherited_over(spark):
+    files = spark.createDataFrame([
+        ("LICENSE", "Released under the MIT License."), ("a.txt", "Licensed under CC BY-NC 4.0."),
+        ("b.txt", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+        ("c.txt", "Licensed under the Zebra Studio Terms for pictures, all uses to be paid"),
+        ("d.txt", "See the LICENSE file for the terms of use."), ("e/LICENSE", "Zebra Studio Paid License"), ("e/f.txt", "x"),
+        ("g.txt", "Licensed under CC BY 4.0")], "path string, text string")
+    got = {row.path: row.license for row in licenses.file_licenses(files, licenses.notice_templates(spark)).collect()}
+    assert got == {"LICENSE": "MIT", "a.txt": "CC-BY-NC-4.0", "b.txt": "CC-BY-NC-4.0", "c.txt": "unknown", "d.txt": "MIT",
+                   "e/LICENSE": "unknown", "e/f.txt": "unknown", "g.txt": "CC-BY-4.0"}
+
+
 def test_secrets_are_told_from_other_findings(spark):
     # invented credentials and order numbers
     rng = np.random.default_rng(4)
