@@ -4,7 +4,7 @@ Vectors are hashed to long bit strings by random hyperplanes, a different set fo
 each tree, and every tree keeps its strings sorted.  A query goes down each tree
 to the strings with the longest prefix in common with its own.  All trees then go
 up together, a bit at a time, until the ranges of matching strings hold enough
-candidates, which are ranked by their exact inner product.
+matches and enough different candidates, which are ranked by their exact inner product.
 
 Vectors are dealt over blocks, each with a forest of its own that one task builds,
 and the best of all blocks are merged.  Equal vectors are indexed once.
@@ -25,6 +25,9 @@ BITS = 24
 #: Matches that a query looks for in all trees of a block together, as a multiple of the block's rows.
 #: Vectors without clusters need about this much for nine in ten of their true neighbours.
 MATCHES_PER_ROW = 1.2
+#: Different candidates that a query needs at least, as a multiple of the neighbours wanted; smaller blocks are searched
+#: whole.  One vector can match in every tree, so matches alone don't tell how many were found.
+CANDIDATES_PER_NEIGHBOUR = 10
 _COPIES_SALT = 64
 
 
@@ -46,8 +49,11 @@ class PrefixForest:
         values = np.int64(1) << np.arange(self.bits, dtype=np.int64)[::-1]
         return np.stack([(vectors @ planes > 0) @ values for planes in self.planes])
 
-    def candidates(self, queries: np.ndarray, enough: float) -> list[np.ndarray]:
-        """For each query the positions of vectors in the prefix ranges of all trees."""
+    def candidates(self, queries: np.ndarray, enough: float, different: int) -> list[np.ndarray]:
+        """For each query the positions of vectors in the prefix ranges of all trees.
+
+        The ranges together hold at least ``enough`` matches and ``different`` vectors, or the whole block.
+        """
         codes = self._codes(np.column_stack([queries, np.zeros(len(queries))]))
         found: list[np.ndarray] = [np.empty(0, np.int64)] * len(queries)
         waiting = np.arange(len(queries))
@@ -61,7 +67,10 @@ class PrefixForest:
                 seen = np.zeros(len(self.vectors), bool)
                 for order, a, b in zip(self.orders, first[:, at], last[:, at], strict=True):
                     seen[order[a:b]] = True
-                found[waiting[at]] = np.flatnonzero(seen)
+                if depth and np.count_nonzero(seen) < min(different, len(seen)):
+                    ready[at] = False
+                else:
+                    found[waiting[at]] = np.flatnonzero(seen)
             waiting = waiting[~ready]
             if not len(waiting):
                 break
@@ -113,7 +122,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, key:
         least = np.array([ids[0] for ids in index["ids"]])
         forest = PrefixForest(data)
         query, place, score = [], [], []
-        for n, near in enumerate(forest.candidates(wants, matches_per_row * len(data))):
+        different = CANDIDATES_PER_NEIGHBOUR * (k + 1)
+        for n, near in enumerate(forest.candidates(wants, matches_per_row * len(data), different)):
             scores = data[near] @ wants[n]
             if len(near) > k + 1:
                 # ties at the last place stay until ids decide

@@ -1,6 +1,7 @@
 """Neighbour search, licences and secrets on small rows made up for the tests."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from conveyance.llm import licenses, neighbours, secrets
@@ -26,6 +27,16 @@ def test_neighbours_reach_nine_tenths_of_the_true_ones(spark):
     assert neighbours.nearest_neighbours(rows.limit(0), rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n", [2, 30, 500])
+def test_clustered_unit_vectors_have_all_their_neighbours(spark, n):
+    rng = np.random.default_rng(n)
+    data = np.repeat(rng.normal(size=(-(-n // 10), 16)), 10, axis=0)[:n] + 1e-4 * rng.normal(size=(n, 16))
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(rows, rows).groupBy("query_id").count().collect()
+    assert {row.query_id: row["count"] for row in got} == dict.fromkeys(range(n), min(20, n - 1))
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = spark.createDataFrame([
         ("LICENSE", "text\nReleased under the MIT license."), ("a/b/COPYING", "Licensed under the Apache License, Version 2.0"),
