@@ -28,10 +28,14 @@ PATTERNS = {
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "date": r"(?<![\w-])\d{4}-\d\d-\d\d(?![\w-])|(?<![\w/])\d\d/\d\d/\d{4}(?![\w/])",
     "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?!\w|-[^\W\d])",
     "phone": r"(?<!\w)(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+_EACH = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
+_KINDS = list(PATTERNS)
+#: How the digits of printed card numbers are grouped.
+_CARD_GROUPS = ([4, 4, 4, 4], [4, 6, 5], [4, 6, 4])
 #: Every value that can be found holds one of these; texts with none are passed on as they are.
 _HINT = re.compile(r"[0-9@]")
 
@@ -88,15 +92,21 @@ def _ip(value: str, key: bytes) -> str | None:
 
 
 def _date(value: str, key: bytes) -> str | None:
-    form = "%Y-%m-%d" if "-" in value else "%d/%m/%Y"
-    try:
-        day = datetime.datetime.strptime(value, form).toordinal()
-    except ValueError:
-        return None
-    if not FIRST_DAY <= day <= LAST_DAY:
-        return None
-    new = datetime.date.fromordinal(FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
-    return new.strftime(form)
+    """Dates with slashes are read as day/month, or as month/day if only that gives a date."""
+    for form in ("%Y-%m-%d",) if "-" in value else ("%d/%m/%Y", "%m/%d/%Y"):
+        try:
+            day = datetime.datetime.strptime(value, form).toordinal()
+        except ValueError:
+            continue
+        if not FIRST_DAY <= day <= LAST_DAY:
+            return None
+        while True:
+            day = FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
+            new = datetime.date.fromordinal(day)
+            # a month/day pseudonym must not read as day/month, where it could be another date's
+            if form != "%m/%d/%Y" or new.day > 12:
+                return new.strftime(form)
+    return None
 
 
 def _ssn(value: str, key: bytes) -> str | None:
@@ -125,6 +135,25 @@ def _digits(form: str, digits: str, valid: Callable[[str], bool], key: bytes, ki
             return _fill(form, new)
 
 
+def _card_span(value: str) -> tuple[int, int]:
+    """Where in a run of digit groups a valid card number stands; all of the run if nowhere.
+
+    Groups as on printed cards come first, then the earliest and longest number.
+    """
+    groups = [match.span() for match in re.finditer(r"[0-9]+", value)]
+    spans = []
+    for first in range(len(groups)):
+        for last in range(len(groups), first, -1):
+            sizes = [b - a for a, b in groups[first:last]]
+            if 13 <= sum(sizes) <= 19:
+                start, end = groups[first][0], groups[last - 1][1]
+                digits = re.sub(r"\D", "", value[start:end])
+                if luhn_digit(digits[:-1]) == int(digits[-1]):
+                    spans.append((sizes not in _CARD_GROUPS, start, -end))
+    _, start, end = min(spans, default=(True, 0, -len(value)))
+    return start, -end
+
+
 def _card(value: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", value)
     if luhn_digit(digits[:-1]) != int(digits[-1]):
@@ -136,20 +165,40 @@ def _card(value: str, key: bytes) -> str | None:
 _REPLACE = {"email": _email, "ip": _ip, "date": _date, "ssn": _ssn, "card": _card, "phone": _phone}
 
 
+def _first_valid(text: str, match: re.Match, key: bytes) -> tuple[int, int, str, str] | None:
+    """Start, end, kind and pseudonym of the value at a match, read as each kind that fits there until one is valid."""
+    for kind in _KINDS[_KINDS.index(match.lastgroup):]:
+        found = _EACH[kind].match(text, match.start())
+        if found:
+            start, end = found.span()
+            if kind == "card":
+                start, end = (found.start() + at for at in _card_span(found.group()))
+            new = _REPLACE[kind](text[start:end], key)
+            if new is not None:
+                return start, end, kind, new
+    return None
+
+
 def pseudonymised(text: str, key: bytes) -> tuple[str, list[str]]:
-    """The text with every valid value replaced, and the kinds of the values in order."""
+    """The text with every valid value replaced, and the kinds of the values in order.
+
+    A match without a valid value is searched again from its second character.
+    """
     if not _HINT.search(text):
         return text, []
     kinds: list[str] = []
-
-    def replace(match: re.Match) -> str:
-        new = _REPLACE[match.lastgroup](match.group(), key)
-        if new is None:
-            return match.group()
-        kinds.append(match.lastgroup)
-        return new
-
-    return _ANY.sub(replace, text), kinds
+    parts: list[str] = []
+    done = at = 0
+    while match := _ANY.search(text, at):
+        valid = _first_valid(text, match, key)
+        if valid is None:
+            at = match.start() + 1
+            continue
+        start, at, kind, new = valid
+        parts += [text[done:start], new]
+        kinds.append(kind)
+        done = at
+    return "".join([*parts, text[done:]]), kinds
 
 
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:

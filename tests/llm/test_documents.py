@@ -186,6 +186,21 @@ def test_telephone_numbers_of_any_area_are_replaced():
         assert re.sub(r"\d", "0", new.replace("+1", "")) == re.sub(r"\d", "0", f"call {value} now".replace("+1", ""))
 
 
+def test_values_beside_other_digits_are_replaced():
+    # invented numbers, a card number for trials among them
+    key, card = b"k" * 32, "4111 1111 1111 1111"
+    hidden = personal_data.pseudonymised(card, key)[0]
+    for text in ("{} 12/26", "{} 123", "12 {} 12/26", "{}-1226", "1234 5678 {}"):
+        assert personal_data.pseudonymised(text.format(card), key) == (text.format(hidden), ["card"])
+    for text, kind in (("order 1234 555-123-4567", "phone"), ("born 12/25/1980", "date"), ("555-123-4567 1234", "phone")):
+        new, kinds = personal_data.pseudonymised(text, key)
+        assert kinds == [kind] and text.split()[-1 if kind == "date" else 0] != new
+        assert not {"555-123-4567", "12/25/1980"} & set(new.split())
+    days = [f"{month:02}/{day}/1999" for month in range(1, 13) for day in range(10, 29)]
+    assert len({personal_data.pseudonymised(day, key)[0] for day in days}) == len(days)
+    assert all(personal_data.pseudonymised(personal_data.pseudonymised(day, key)[0], key)[1] == ["date"] for day in days)
+
+
 def test_empty_tables_give_empty_results(empty):
     assert lines.drop_repeated_lines(empty).count() == 0
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
