@@ -1,6 +1,7 @@
 """Finding secrets in text, with false positives removed by a random forest.
 
-Long strings with digits are candidates.  Each is described by its length, how its
+Long strings with digits are candidates, and so is whatever is assigned to a
+password, secret, token or key.  Each is described by its length, how its
 characters follow each other, how much of it common words cover, where the text
 comes from and the words before it.  A forest trained on findings that people have
 labelled tells secrets from numbers, identifiers and the like.
@@ -23,12 +24,26 @@ from pyspark.sql import functions as F
 from conveyance.session import cut_lineage, ship_package
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{12,}")
+#: A value of any length and characters after a name that holds one of the words, in quotes or up to the next space.
+ASSIGNED = re.compile(r"""(?i)(?:passw(?:or)?d|secret|token|key)[\w-]{0,40}["'\]]{0,2}[ \t]*[:=]+>?[ \t]*"""
+                      r"""(?:"((?:\\.|[^"\\\n])+)"|'((?:\\.|[^'\\\n])+)'|["']?([^\s"']\S*))""")
 _WORD = re.compile(r"[^\W\d_]+")
 #: Words that the dictionary keeps, the most frequent of three to six letters.
 DICTIONARY_WORDS = 2_000
 NEIGHBOURS, PLACES = 16, 8
 
 
+def candidate_values(text: str) -> list[tuple[int, str]]:
+    """Start and value of every candidate in order; a long string within an assigned value is one of its own."""
+    found = {match.start(): match.group() for match in CANDIDATE.finditer(text)}
+    for match in ASSIGNED.finditer(text):
+        value = match.group(match.lastindex)
+        if match.lastindex == 3:  # what follows a bare value belongs to the sentence or the code around it
+            value = value.rstrip("\"',;.)]}") or value
+        found[match.start(match.lastindex)] = value
+    return sorted(found.items())
+
+
 def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> dict[str, int]:
     """The most frequent short words of all texts, with their counts."""
 
@@ -75,7 +90,7 @@ def describe(value: str, before: str, place: str, words: dict[str, int], follows
     return [float(n), kinds.count("d") / n, kinds.count("u") / n, sum(c in "0123456789abcdef" for c in value) / n,
             sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / n,
             -sum(k / n * math.log2(k / n) for k in counts.values()),
-            sum(follows.get(low[at:at + 2], -8.0) for at in range(n - 1)) / (n - 1), sum(covered) / n,
+            sum(follows.get(low[at:at + 2], -8.0) for at in range(n - 1)) / max(1, n - 1), sum(covered) / n,
             float(before[-1:] in "=:\"'"), *_bucket(last[0], NEIGHBOURS), *_bucket(place, PLACES)]
 
 
@@ -91,12 +106,11 @@ def candidates(docs: DataFrame, words: dict[str, int], key: str = "doc_id", plac
             rows, starts, values, features = [], [], [], []
             for row, (text, where) in enumerate(zip(batch.column(0), batch.column(2).to_pylist(), strict=True)):
                 text = text.as_py() or ""
-                for match in CANDIDATE.finditer(text):
+                for start, value in candidate_values(text):
                     rows.append(row)
-                    starts.append(match.start())
-                    values.append(match.group())
-                    before = text[max(0, match.start() - 40):match.start()]
-                    features.append(describe(match.group(), before, where or "", words, follows))
+                    starts.append(start)
+                    values.append(value)
+                    features.append(describe(value, text[max(0, start - 40):start], where or "", words, follows))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(1).take(pa.array(rows)), pa.array(starts, pa.int32()), pa.array(values),
@@ -119,7 +133,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", plac
     ``labelled`` has the key, start and secret (0 or 1) of findings in ``docs``.  The
     values themselves are not returned.  If the labels hold no candidate, or only one
     kind, nothing can be told apart and all candidates are returned with a null score.
-    Null and empty texts hold none; repeated rows repeat their findings.
+    Findings can overlap.  Null and empty texts hold none; repeated rows repeat their findings.
     """
     found = cut_lineage(candidates(docs, common_words(docs), key, place))
     known = cut_lineage(found.join(labelled.select(key, "start", "secret"), [key, "start"]))

@@ -77,3 +77,17 @@ def test_secrets_are_told_from_other_findings(spark):
     found = {row.doc_id for row in secrets.find_secrets(docs, labelled).collect()}
     assert found == {n for n in range(300) if n % 2}
     assert secrets.find_secrets(docs, labelled.limit(0)).filter(F.col("score").isNull()).count() == 300
+
+
+def test_short_and_odd_passwords_are_found(spark):
+    # invented passwords and settings
+    secret = ["hunter2", "correcthorsebattery", "a&b!c", "x"]
+    forms = ["password={}", 'db_password = "{}"', "API_KEY: {}", '{{"token": "{}"}}']
+    for form in forms:
+        for value in secret:
+            text = f"set {form.format(value)} here"
+            assert (text.index(form.format(value)) + form.index("{}") - form.count("{{"), value) in secrets.candidate_values(text)
+    rows = [(n, f"password={secret[n // 2 % 3]}{n}!" if n % 2 else f"key: number {n}", "web") for n in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    labelled = spark.createDataFrame([(n, 9 if n % 2 else 5, n % 2) for n in range(150)], "doc_id long, start int, secret int")
+    assert {row.doc_id for row in secrets.find_secrets(docs, labelled).collect()} == set(range(1, 200, 2))
