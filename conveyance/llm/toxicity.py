@@ -11,7 +11,7 @@ the labelled ones whose two most toxic windows save as much, made to rise throug
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from conveyance.llm.shingles import shingle_set
 from conveyance.session import ship_package
 
 WINDOW, STEP = 64, 48
@@ -29,6 +30,8 @@ DICTIONARY_BYTES = 16_384
 TRAINING_DOCUMENTS = 4_000
 #: Standard errors by which wording must be more common in one class than in the other.
 CONTRAST = 8.0
+#: Smallest hashed shingles by which near copies among the training texts are known.
+SKETCH_SIZE = 32
 _GAP = re.compile(rb"[\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
 
@@ -38,12 +41,27 @@ def windows(text: bytes) -> list[bytes]:
     return [text[at:at + WINDOW] for at in range(0, max(1, len(text) - WINDOW + STEP), STEP)]
 
 
+def without_near_copies(texts: list[bytes]) -> list[bytes]:
+    """The texts but for those that share half of their sketch of three-word shingles with an earlier one."""
+    kept: list[bytes] = []
+    holders: defaultdict[int, list[int]] = defaultdict(list)
+    for text in texts:
+        sketch = shingle_set(text.lower(), 3)[:SKETCH_SIZE].tolist()
+        shared = Counter(n for value in sketch for n in holders[value])
+        if 2 * max(shared.values(), default=0) < max(1, len(sketch)):
+            for value in sketch:
+                holders[value].append(len(kept))
+            kept.append(text)
+    return kept
+
+
 def distinctive_words(own: list[bytes], other: list[bytes]) -> list[bytes]:
     """Words that documents of ``own`` use more than those of ``other``, the most telling last.
 
     A document counts for a word only if it uses it between two neighbours that no
-    earlier document had, so that copies of a document count once.
+    earlier document had, so that copied passages count once; near copies are left out.
     """
+    own, other = without_near_copies(own), without_near_copies(other)
     counts = []
     for texts in (own, other):
         used, count = set(), Counter()
@@ -59,11 +77,9 @@ def distinctive_words(own: list[bytes], other: list[bytes]) -> list[bytes]:
         both = (n + counts[1][word]) / (n_own + n_other)
         error = np.sqrt(both * (1 - both) * (1 / n_own + 1 / n_other)) or 1.0
         contrast = (n / n_own - counts[1][word] / n_other) / error
-        if n >= 5 and word:
+        if n >= 5 and word and contrast >= CONTRAST:
             scored.append((contrast, word))
-    # near copies still give some words a fair contrast, so the most telling words set the mark
-    mark = max(CONTRAST, max(scored, default=(0.0, b""))[0] / 2)
-    return [word for contrast, word in sorted(scored) if contrast >= mark]
+    return [word for _, word in sorted(scored)]
 
 
 @dataclass

@@ -164,6 +164,18 @@ def test_toxicity_on_documents_never_learned_from(spark):
     assert scores[600] == scores[601] < 0.5
 
 
+def test_rarer_insults_count_beside_a_common_one():
+    # invented texts; the insults stand for wording that only toxic text has
+    rng = random.Random(5)
+    ordinary = [words(rng, 40).encode() for _ in range(2_000)]
+    toxic = [" ".join([words(rng, 20), "blockhead" if n % 2 else "", "nincompoop" if n % 16 == 0 else "", words(rng, 20)]).encode()
+             for n in range(2_000)]
+    copied = words(rng, 60)
+    copies = [f"{copied} {words(rng, 2)}".encode() for _ in range(300)]
+    assert toxicity.distinctive_words(toxic + copies, ordinary) == [b"nincompoop", b"blockhead"]
+    assert len(toxicity.without_near_copies(copies)) == 1
+
+
 def test_pseudonyms_keep_format_and_links():
     # invented personal data
     key = b"k" * 32
