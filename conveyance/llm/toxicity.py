@@ -14,6 +14,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -117,8 +118,10 @@ def rising_shares(hits: np.ndarray, totals: np.ndarray) -> np.ndarray:
 def train_toxicity(toxic: list[bytes], ordinary: list[bytes], toxic_share: float = 0.5) -> ToxicityModel:
     """Train from labelled texts.  ``toxic_share`` is the share of toxic
     texts to expect.  If a class has no texts, every text gets the other's score."""
-    parts = [part for text in ordinary for part in windows(text)[:8]]
-    body = b" ".join(parts[::max(1, len(parts) * WINDOW // DICTIONARY_BYTES)])[:DICTIONARY_BYTES - 4096]
+    # windows at even steps through all ordinary texts, from their starts to their ends
+    room = (DICTIONARY_BYTES - 4096) // (WINDOW + 1)
+    step = max(1, -(-sum(len(text) // STEP + 1 for text in ordinary) // room))
+    body = b" ".join(islice(chain.from_iterable(map(windows, ordinary)), 0, None, step))
     model = ToxicityModel(b" ".join([*distinctive_words(toxic, ordinary), body])[-DICTIONARY_BYTES:] or b"        ",
                           b" ".join([*distinctive_words(ordinary, toxic), body])[-DICTIONARY_BYTES:] or b"        ",
                           np.full(WINDOW + 1, float(bool(toxic) and not ordinary)))

@@ -176,6 +176,11 @@ def test_rarer_insults_count_beside_a_common_one():
     assert len(toxicity.without_near_copies(copies)) == 1
 
 
+def test_ordinary_wording_comes_from_whole_texts():
+    model = toxicity.train_toxicity([], [b"start " * 500 + b"finish " * 500] * 3)
+    assert b"start" in model.ordinary and b"finish" in model.ordinary and b"finish" in model.toxic
+
+
 def test_pseudonyms_keep_format_and_links():
     # invented personal data
     key = b"k" * 32
