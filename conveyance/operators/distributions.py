@@ -23,6 +23,7 @@ minimum.
 from __future__ import annotations
 
 import math
+from collections.abc import Generator
 from dataclasses import dataclass
 
 import numpy as np
@@ -422,17 +423,15 @@ def standard_histogram(wv: DataFrame, m: Moments, bins: int = HISTOGRAM_BINS) ->
     return mids, counts
 
 
-def _batch_loglik(wv: DataFrame, m: Moments, name: str, params: list[tuple]) -> list[float]:
-    """Exact standardised log-likelihood at many parameter vectors in one pass."""
-    fam = FAMILIES[name]
+def _batch_loglik(wv: DataFrame, m: Moments, params: list[tuple[str, tuple]]) -> list[float]:
+    """Exact standardised log-likelihood at many (family, parameters) in one pass."""
     labels = [f"l{i}" for i in range(len(params))]
 
     def evaluate(x, w):
         z = (x - m.mean) / m.sd
         out = np.empty(len(params))
-        for i, (a, b, loc, scale) in enumerate(params):
-            lp = fam.logpdf(NUMPY, z, a, b, loc, scale)
-            out[i] = np.sum(w * lp)
+        for i, (name, (a, b, loc, scale)) in enumerate(params):
+            out[i] = np.sum(w * FAMILIES[name].logpdf(NUMPY, z, a, b, loc, scale))
         return out
 
     row = batched_sums(wv, labels, evaluate)
@@ -443,8 +442,13 @@ def _batch_loglik(wv: DataFrame, m: Moments, name: str, params: list[tuple]) ->
     return vals
 
 
-def _newton_polish(wv: DataFrame, m: Moments, name: str, th: np.ndarray, bound_s: float,
-                   iterations: int = 12, h: float = 1e-3) -> tuple[np.ndarray, float, bool]:
+def _newton_polish(name: str, th: np.ndarray, bound_s: float, iterations: int = 12,
+                   h: float = 1e-3) -> Generator[list[tuple], list[float], tuple[np.ndarray, float, bool]]:
+    """Newton steps for one family.
+
+    Yields the parameters whose log-likelihoods it needs next, is sent those, and returns
+    the optimum, its log-likelihood and whether it converged.
+    """
     dim = len(th)
     current = None
     converged = False
@@ -464,7 +468,7 @@ def _newton_polish(wv: DataFrame, m: Moments, name: str, th: np.ndarray, bound_s
                     p[j] += sj * h
                     pts.append(p)
                 pairs.append((i, j))
-        vals = _batch_loglik(wv, m, name, [_unpack(name, p, bound_s) for p in pts])
+        vals = yield [_unpack(name, p, bound_s) for p in pts]
         f0 = vals[0]
         if not math.isfinite(f0):
             break
@@ -492,7 +496,7 @@ def _newton_polish(wv: DataFrame, m: Moments, name: str, th: np.ndarray, bound_s
             step *= cap / norm
         alphas = [1.0, 0.5, 0.25, 0.1, 0.03, 0.01]
         trial = [th + a * step for a in alphas]
-        tv = _batch_loglik(wv, m, name, [_unpack(name, p, bound_s) for p in trial])
+        tv = yield [_unpack(name, p, bound_s) for p in trial]
         j = int(np.argmax(tv))
         if not tv[j] > f0:
             converged = True
@@ -504,8 +508,26 @@ def _newton_polish(wv: DataFrame, m: Moments, name: str, th: np.ndarray, bound_s
     return th, current if current is not None else float("-inf"), converged
 
 
-def generic_fit(wv: DataFrame, m: Moments, name: str, hist: tuple[np.ndarray, np.ndarray],
-                lognorm_fit: Fit | None = None) -> Fit:
+def _polish_together(wv: DataFrame, m: Moments, starts: dict[str, np.ndarray],
+                     bound_s: float) -> dict[str, tuple[np.ndarray, float, bool]]:
+    """Polish all families at once: each pass over the values serves every family that still moves."""
+    steps = {name: _newton_polish(name, th, bound_s) for name, th in starts.items()}
+    wanted = {name: next(step) for name, step in steps.items()}
+    done = {}
+    while wanted:
+        values = iter(_batch_loglik(wv, m, [(name, params) for name, asked in wanted.items() for params in asked]))
+        answers = {name: [next(values) for _ in asked] for name, asked in wanted.items()}
+        for name, answer in answers.items():
+            try:
+                wanted[name] = steps[name].send(answer)
+            except StopIteration as finished:
+                done[name] = finished.value
+                del wanted[name]
+    return done
+
+
+def _histogram_fit(m: Moments, name: str, hist: tuple[np.ndarray, np.ndarray], lognorm_fit: Fit | None) -> np.ndarray:
+    """The best parameters for the fixed-size histogram, from which polishing starts."""
     mids, counts = hist
     bound_s = (m.bound - m.mean) / m.sd
     fam = FAMILIES[name]
@@ -532,11 +554,20 @@ def generic_fit(wv: DataFrame, m: Moments, name: str, hist: tuple[np.ndarray, np
         th, v = _nelder_mead(objective, th, iterations=1500)
         results.append((v, th))
     results.sort(key=lambda r: r[0])
-    th0 = results[0][1]
-    th, ll_std, converged = _newton_polish(wv, m, name, th0, bound_s)
-    a, b, loc, scale = _unpack(name, th, bound_s)
-    ll = ll_std - m.n * math.log(m.sd)
-    return Fit(name, a, b, m.mean + m.sd * loc, m.sd * scale, ll, m.n, converged)
+    return results[0][1]
+
+
+def generic_fits(wv: DataFrame, m: Moments, names: list[str], lognorm_fit: Fit | None = None) -> list[Fit]:
+    """Families without a closed form or profile: a search on a histogram, then exact polishing in shared passes."""
+    hist = standard_histogram(wv, m)
+    bound_s = (m.bound - m.mean) / m.sd
+    starts = {name: _histogram_fit(m, name, hist, lognorm_fit) for name in names}
+    fits = []
+    for name, (th, ll_std, converged) in _polish_together(wv, m, starts, bound_s).items():
+        a, b, loc, scale = _unpack(name, th, bound_s)
+        ll = ll_std - m.n * math.log(m.sd)
+        fits.append(Fit(name, a, b, m.mean + m.sd * loc, m.sd * scale, ll, m.n, converged))
+    return fits
 
 
 PROFILE_FAMILIES = ["lognorm", "gamma", "chi", "wald", "alpha"]
@@ -557,9 +588,7 @@ def fit_families(wv: DataFrame, names: list[str] = FAMILY_ORDER, m: Moments | No
         fits[f.distribution] = f
     rest = [n for n in names if n not in fits]
     if rest:
-        hist = standard_histogram(wv, m)
-        for name in rest:
-            fits[name] = generic_fit(wv, m, name, hist, fits.get("lognorm"))
+        fits.update((f.distribution, f) for f in generic_fits(wv, m, rest, fits.get("lognorm")))
     return [fits[n] for n in names]
 
 

@@ -2,11 +2,12 @@
 attach them to sales.
 
 The directory is reference data (about 2.6 million postcodes for a whole
-country) but not tiny, so a lookup is broadcast only after its row count is
-checked against a limit; above the limit the join is a shuffle join and
-adaptive execution splits skewed keys (a single postcode may carry a large
-share of all sales).  Aggregating analyses collapse sales to one row per
-postcode before the join, which removes that skew altogether.
+country) but not tiny, so a lookup is broadcast only if the size that Spark
+estimates for it, from its files and the columns read, is within a limit; above
+the limit the join is a shuffle join and adaptive execution splits skewed keys (a
+single postcode may carry a large share of all sales).  Aggregating analyses
+collapse sales to one row per postcode before the join, which removes that skew
+altogether.
 """
 
 from __future__ import annotations
@@ -14,7 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that is shipped whole to every executor.
+# Largest lookup, as estimated from its files, that is shipped whole to every executor.
+# Rows take several times as much in memory; a country's directory comes to about 30 MB.
+BROADCAST_BYTES = 64 << 20
+# The same for stored intermediate tables, whose rows are cheap to count.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
@@ -45,11 +49,19 @@ def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The size of ``df`` that Spark's optimizer expects, without running a job.
+
+    Tables made from local rows or RDDs have no estimate and count as very large.
+    """
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def attach(fact: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "left",
-           limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+           limit: int = BROADCAST_BYTES) -> DataFrame:
     """Join a lookup to a fact table on ``key``; broadcast the lookup only when
-    its size is checked to be within ``limit`` rows."""
-    if fits_broadcast(lookup, limit):
+    its estimated size is within ``limit`` bytes."""
+    if estimated_bytes(lookup) <= limit:
         return fact.join(F.broadcast(lookup), key, how)
     return fact.join(lookup, key, how)
 

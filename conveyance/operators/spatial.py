@@ -8,7 +8,7 @@ test on the few candidates that share the cell.
 
 The tile table is reference data bounded by the grid's extent (a 700 x 1300 km
 grid has at most 9,100 ten-kilometre squares), so it is broadcast after a
-row-count check.
+check of its estimated size.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from conveyance.operators.lookups import attach, fits_broadcast
+from conveyance.operators.lookups import BROADCAST_BYTES, attach, estimated_bytes
 
 TILE_SIZE = 10_000
 
@@ -38,10 +38,7 @@ def assign_tile(points: DataFrame, tiles: DataFrame, x: str = "easting", y: str
     """Add ``tile_name``: the single half-open tile square holding each point
     (null for null coordinates or points in no tile)."""
     keyed = points.withColumn("_cx", F.floor(F.col(x) / size)).withColumn("_cy", F.floor(F.col(y) / size))
-    squares = tile_squares(tiles, size)
-    if fits_broadcast(squares):
-        squares = F.broadcast(squares)
-    return keyed.join(squares, ["_cx", "_cy"], "left").drop("_cx", "_cy")
+    return attach(keyed, tile_squares(tiles, size), ["_cx", "_cy"]).drop("_cx", "_cy")
 
 
 def _edge_terms(px: str, py: str) -> tuple[str, str]:
@@ -89,7 +86,7 @@ def spatial_join(points: DataFrame, tiles: DataFrame, x: str = "easting", y: str
     keyed = (points.withColumn("_px", F.col(x).cast("double")).withColumn("_py", F.col(y).cast("double"))
              .withColumn("_pcx", F.floor(F.col("_px") / size)).withColumn("_pcy", F.floor(F.col("_py") / size)))
     cells = tile_cells(tiles, size)
-    if fits_broadcast(cells):
+    if estimated_bytes(cells) <= BROADCAST_BYTES:
         cells = F.broadcast(cells)
     cond = (F.col("_pcx") == F.col("_cx")) & (F.col("_pcy") == F.col("_cy")) & covers("_px", "_py")
     return keyed.join(cells, cond, "left").drop("_px", "_py", "_pcx", "_pcy", "_cx", "_cy", "ring")

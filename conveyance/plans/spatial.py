@@ -72,7 +72,8 @@ def tile_price_level(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("postcode", F.year("date_of_transfer").alias("year"), "property_type")
             .agg(F.count("*").alias("n"), F.sum(F.log("price")).alias("logs")))
     country = sums.groupBy(*like).agg((F.sum("logs") / F.sum("n")).alias("mean"))
-    placed = lookups.attach(lookups.attach(sums, country, like), _tile_lookup(spark, root), "postcode")
+    # one row per year and property type, so always small
+    placed = lookups.attach(sums.join(F.broadcast(country), like), _tile_lookup(spark, root), "postcode")
     excess = F.sum(F.col("logs") - F.col("n") * F.col("mean")) / F.sum("n")
     return placed.where("tile_name IS NOT NULL").groupBy("tile_name").agg(
         F.sum("n").alias("sales"), F.exp(excess).alias("price_level"))
