@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from conveyance.functions.addresses import address_key
+from conveyance.functions.addresses import address_key, expand_abbreviations
 from conveyance.functions.dates import to_day
 from conveyance.functions.postcodes import canonical_postcode
-from conveyance.operators import lookups, matching
+from conveyance.operators import lookups, match_model, matching
 from conveyance.sources.tables import read_table
 
 FUZZY_THRESHOLD = 0.85
@@ -349,3 +349,29 @@ SELECT transaction_id, postcode, CASE method WHEN 'as_written' THEN postcode WHE
                                              WHEN 'same_address' THEN shared END AS repaired_postcode, method
 FROM m
 """
+
+
+def _compared_fields(records: DataFrame, record_id: str, locality: str, *lines: str) -> DataFrame:
+    """The record's id and canonical postcode with the parts of its address that are compared."""
+    words = F.split(expand_abbreviations(address_key(*lines)), " ")
+    numbers = F.filter(words, lambda word: word.rlike("[0-9]"))
+    n_words = F.size(words)
+    # the number, or the house's name: all but the street's last two words
+    house = F.when(F.size(numbers) > 0, numbers).otherwise(F.slice(words, 1, F.greatest(n_words - 2, F.lit(0))))
+    return records.select(
+        record_id, canonical_postcode("postcode").alias("postcode"), F.array_join(house, " ").alias("house"),
+        F.array_join(F.slice(words, F.greatest(n_words - 1, F.lit(1)), 2), " ").alias("street"),
+        F.trim(F.upper(F.coalesce(locality, F.lit("")))).alias("locality")).where("postcode IS NOT NULL")
+
+
+def certificate_match_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """Each certificate's most probable sale at its postcode, with a probability learned from all pairs.
+
+    Certificates whose best sale is less probable than one half have no row.
+    """
+    certs = _compared_fields(read_table(spark, root, "energy_certificates"), "lmk_key", "address3", "address1", "address2")
+    sales = _compared_fields(matching.distinct_sales(
+        read_table(spark, root, "price_paid").select("transaction_id", "postcode", "saon", "paon", "street", "locality")),
+        "transaction_id", "locality", "saon", "paon", "street")
+    chances = match_model.match_chances(match_model.pattern_counts(certs, sales, ["house", "street", "locality"], "postcode"))
+    return match_model.best_partners(certs, sales, chances, "postcode", "lmk_key", "transaction_id")

@@ -8,12 +8,13 @@ import inspect
 
 import pytest
 
-from conveyance.plans import certificates, distribution, modelling, quality, register, spatial, streams, \
-    summaries, weekly
+from conveyance.plans import certificates, distribution, maps, modelling, neighbourhood, quality, register, spatial, \
+    streams, summaries, weekly
 from tests.conftest import data_dir, scale_dir
 from tests.oracle import assert_matches
 
-MODULES = [quality, summaries, weekly, spatial, distribution, certificates, register, modelling, streams]
+MODULES = [quality, summaries, weekly, spatial, distribution, certificates, register, modelling, streams,
+           maps, neighbourhood]
 
 
 def _cases():
