@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -34,9 +36,13 @@ NEWER_CHARACTERS = (
     r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
     r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
     r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479\U0003D000-\U0003FC3F")
-#: Pieces whose ids a task remembers, and the longest of them in characters.
-REMEMBERED_PIECES, REMEMBERED_LENGTH = 200_000, 64
+#: Pieces whose ids a task remembers, at about this number.
+REMEMBERED_PIECES = 200_000
+#: Pieces up to this many bytes are merged together; longer ones are rare, and merged one by one.
+SHORT_PIECE = 64
+PORTION_CHARACTERS = 1_000_000
 _NO_PAIR = 1 << 62
+_POSITION = (1 << 32) - 1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -49,41 +55,43 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one piece: its own rank if the vocabulary holds it whole, else those that its merges lead to."""
     if piece in ranks:
         return [ranks[piece]]
-    n = len(piece)
-    leaves = 1 << (n - 1).bit_length()
-    tree = [_NO_PAIR] * (2 * leaves)
-    for at in range(n - 1):
-        rank = ranks.get(piece[at:at + 2])
-        if rank is not None:
-            tree[leaves + at] = rank << 32 | at
-    for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+    n, pairs = len(piece), len(piece) - 1
+    join = ranks.get
+    # Node i has the children 2i and 2i + 1, and the pair that starts at a byte has the leaf pairs + byte.  A leaf holds
+    # the rank of what the pair joins to, then its position.  The loops are written out, as most of the time goes here.
+    tree = [_NO_PAIR] * pairs
+    for at in range(pairs):
+        rank = join(piece[at:at + 2])
+        tree.append(_NO_PAIR if rank is None else rank << 32 | at)
+    for node in range(pairs - 1, 0, -1):
+        left, right = tree[2 * node], tree[2 * node + 1]
+        tree[node] = left if left < right else right
     end = list(range(1, n + 1))  # by the start of a live token
     start = list(range(-1, n))  # of the live token before it
-
-    def put(at: int, key: int) -> None:
-        node = leaves + at
-        tree[node] = key
-        while node > 1:
-            node >>= 1
-            least = min(tree[2 * node], tree[2 * node + 1])
-            if tree[node] == least:
-                break
-            tree[node] = least
-
-    def pair_key(at: int) -> int:
-        rank = ranks.get(piece[at:end[end[at]]]) if end[at] < n else None
-        return _NO_PAIR if rank is None else rank << 32 | at
-
     while tree[1] != _NO_PAIR:
-        at = tree[1] & 0xFFFFFFFF
+        at = tree[1] & _POSITION
         gone = end[at]
-        end[at] = end[gone]
-        start[end[at]] = at
-        put(gone, _NO_PAIR)
-        put(at, pair_key(at))
-        if start[at] >= 0:
-            put(start[at], pair_key(start[at]))
+        stop = end[at] = end[gone]
+        start[stop] = at
+        rank = join(piece[at:end[stop]]) if stop < n else None
+        changed = [(at, _NO_PAIR if rank is None else rank << 32 | at)]
+        if stop < n:
+            changed.append((gone, _NO_PAIR))
+        if at:
+            before = start[at]
+            rank = join(piece[before:stop])
+            changed.append((before, _NO_PAIR if rank is None else rank << 32 | before))
+        for leaf, key in changed:
+            node = pairs + leaf
+            tree[node] = key
+            while node > 1:
+                beside = tree[node ^ 1]
+                if beside < key:
+                    key = beside
+                node >>= 1
+                if tree[node] == key:
+                    break
+                tree[node] = key
     ids, at = [], 0
     while at < n:
         ids.append(ranks[piece[at:end[at]]])
@@ -91,13 +99,75 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class PairRanks:
+    """What two neighbouring tokens join to, looked up for whole arrays of ids."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        halves = [(ranks.get(token[:cut]), ranks.get(token[cut:]), rank)
+                  for token, rank in ranks.items() for cut in range(1, len(token))]
+        known = np.array([pair for pair in halves if None not in pair], np.int64).reshape(-1, 3)
+        keys = known[:, 0] << 32 | known[:, 1]
+        order = np.argsort(keys)
+        # a last entry that no pair has, so that each search ends on an entry
+        self.keys, self.ranks = np.append(keys[order], -1), np.append(known[order, 2], 0)
+        self.bytes = np.array([ranks.get(bytes([n]), 0) for n in range(256)], np.int64)
+
+    def keys_at(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The tree's entry for each pair: rank and position, or that of no pair."""
+        wanted = left << 32 | right
+        place = np.searchsorted(self.keys[:-1], wanted)
+        return np.where(self.keys[place] == wanted, self.ranks[place] << 32 | at, _NO_PAIR)
+
+
+def merge_together(pieces: list[bytes], pairs: PairRanks) -> list[list[int]]:
+    """Ids of many short pieces, as ``merge_pairs`` finds them, with a merge in each piece at every step.
+
+    Row n of each array belongs to piece n.  No piece is a whole token.
+    """
+    lengths = np.array(list(map(len, pieces)))
+    width = 1 << int(lengths.max() - 1).bit_length()
+    places = np.arange(width)
+    ids = pairs.bytes[np.frombuffer(b"".join(piece.ljust(width, b"\0") for piece in pieces), np.uint8)].reshape(-1, width)
+    live = places < lengths[:, None]
+    end, start = (np.tile(np.arange(first, first + width + 1), (len(pieces), 1)) for first in (1, -1))
+    tree = np.full((len(pieces), 2 * width), _NO_PAIR)
+    tree[:, width:-1] = np.where(live[:, 1:], pairs.keys_at(ids[:, :-1], ids[:, 1:], places[:-1]), _NO_PAIR)
+    low = width
+    while low > 1:
+        tree[:, low // 2:low] = np.minimum(tree[:, low:2 * low:2], tree[:, low + 1:2 * low:2])
+        low //= 2
+    row = np.flatnonzero(tree[:, 1] != _NO_PAIR)
+    while len(row):
+        best = tree[row, 1]
+        at = best & _POSITION
+        ids[row, at] = joined = best >> 32
+        gone = end[row, at]
+        live[row, gone] = False
+        end[row, at] = stop = end[row, gone]
+        start[row, stop] = at
+        before = start[row, at]
+        after = pairs.keys_at(joined, ids[row, np.minimum(stop, width - 1)], at)
+        ahead = pairs.keys_at(ids[row, before], joined, before)
+        # a token without one before it writes the entry of the token that is gone once more
+        node = width + np.stack([gone, at, np.where(at > 0, before, gone)])
+        tree[row, node] = np.stack([np.full(len(row), _NO_PAIR), np.where(stop < lengths[row], after, _NO_PAIR),
+                                    np.where(at > 0, ahead, _NO_PAIR)])
+        while node[0, 0] > 1:
+            node >>= 1
+            tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
+        row = row[tree[row, 1] != _NO_PAIR]
+    flat, ends = ids[live].tolist(), live.sum(axis=1).cumsum().tolist()
+    return [flat[first:last] for first, last in zip([0, *ends], ends, strict=False)]
+
+
 class BytePairCodec:
     """Turns texts into token ids and back by one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
         self._pieces = regex.compile(pattern)
-        self._newer = regex.compile(f"[{NEWER_CHARACTERS}]")
+        self._newer = re.compile(f"[{NEWER_CHARACTERS}]")
+        self._later = re.compile("[\u0558-\U0010FFFF]")  # a quick look that spares most texts the one for all ranges
         older = {r"[^\s\p{L}\p{N}]": rf"(?:[^\s\p{{L}}\p{{N}}]|[{NEWER_CHARACTERS}])",
                  r"\p{L}+": rf"(?:(?![{NEWER_CHARACTERS}])\p{{L}})+", r"\p{N}+": rf"(?:(?![{NEWER_CHARACTERS}])\p{{N}})+"}
         for part, instead in older.items():
@@ -105,27 +175,55 @@ class BytePairCodec:
         self._careful_pieces = regex.compile(pattern)
         self._known: dict[str, list[int]] = {}
 
-    def _ids(self, piece: str) -> list[int]:
-        ids = self._known.get(piece)
-        if ids is None:
-            ids = merge_pairs(piece.encode(), self.ranks)
-            if len(piece) <= REMEMBERED_LENGTH:
-                if len(self._known) >= REMEMBERED_PIECES:
-                    self._known.clear()
-                self._known[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text, as unsigned 32-bit integers."""
-        careful = not text.isascii() and self._newer.search(text)
-        pieces = (self._careful_pieces if careful else self._pieces).findall(text)
-        return np.fromiter(chain.from_iterable(map(self._ids, pieces)), "<u4")
+    @cached_property
+    def _pairs(self) -> PairRanks:
+        return PairRanks(self.ranks)
+
+    def _split(self, text: str) -> list[str]:
+        careful = self._later.search(text) and self._newer.search(text)
+        return (self._careful_pieces if careful else self._pieces).findall(text)
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of pieces not met before, or not lately."""
+        if len(self._known) > REMEMBERED_PIECES:
+            self._known.clear()
+        by_width: dict[int, list[str]] = {}
+        for piece in pieces - self._known.keys():
+            whole = piece.encode()
+            if whole in self.ranks or len(whole) > SHORT_PIECE:
+                self._known[piece] = merge_pairs(whole, self.ranks)
+            else:
+                by_width.setdefault((len(whole) - 1).bit_length(), []).append(piece)
+        for alike in by_width.values():
+            self._known.update(zip(alike, merge_together([piece.encode() for piece in alike], self._pairs), strict=True))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text, as unsigned 32-bit integers."""
+        split = [self._split(text) for text in texts]
+        self._learn(set(chain.from_iterable(split)))
+        found = [np.fromiter(chain.from_iterable(map(self._known.__getitem__, pieces)), "<u4") for pieces in split]
+        for piece in [piece for piece in self._known if len(piece) > SHORT_PIECE]:
+            del self._known[piece]
+        return found
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that token ids stand for."""
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
+def _portions(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in turn, some at a time: few enough to hold all their pieces, enough to merge many at once."""
+    portion, size = [], 0
+    for value in texts:
+        portion.append((value.as_py() or b"").decode("utf-8", "replace"))
+        size += len(portion[-1])
+        if size >= PORTION_CHARACTERS:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text",
                  pattern: str = SPLIT_PATTERN) -> DataFrame:
     """The key, n_tokens and ids of each row's whole text.
@@ -141,7 +239,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = BytePairCodec(ranks, pattern)
         for batch in batches:
-            ids = [codec.encode((value.as_py() or b"").decode("utf-8", "replace")) for value in batch.column(1)]
+            ids = [found for texts in _portions(batch.column(1)) for found in codec.encode(texts)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, ids), pa.int64()), pa.array((i.tobytes() for i in ids), pa.binary())],
                 ["cv_key", "n_tokens", "ids"])

@@ -47,18 +47,20 @@ def root(spark, tmp_path_factory):
 
 def test_merges_give_the_ids_of_the_tokenizer_library(ranks, library):
     rng, codec = random.Random(2), tokens.BytePairCodec(ranks)
-    for alphabet in ("ab", "abcdefgh etaoin", "0123456789 -", "\x00\x1c 　 \n\t", "漢字かな交じり", "жизнь эта", "é́ß\U0001F600"):
-        for _ in range(150):
-            text = "".join(rng.choices(alphabet, k=rng.randint(0, 40)))
-            assert codec.encode(text).tolist() == library.encode_ordinary(text)
-    long = "".join(rng.choices("acgt", k=30_000))
-    assert codec.encode(long).tolist() == library.encode_ordinary(long)
+    texts = ["".join(rng.choices(alphabet, k=rng.randint(0, 90)))
+             for alphabet in ("ab", "abcdefgh etaoin", "0123456789 -", "\x00\x1c \u3000\n\t", "漢字かな交じり", "жизнь эта", "é́ß\U0001F600")
+             for _ in range(150)]
+    texts += ["".join(rng.choices("acgt", k=30_000)), " " * 300, ""]
+    assert [ids.tolist() for ids in codec.encode(texts)] == [library.encode_ordinary(text) for text in texts]
+    pieces = ["".join(rng.choices("etaoin", k=rng.randint(2, 30))).encode() for _ in range(500)]
+    pieces = [piece for piece in pieces if piece not in ranks]
+    assert tokens.merge_together(pieces, codec._pairs) == [tokens.merge_pairs(piece, ranks) for piece in pieces]
 
 
 def test_characters_newer_than_the_vocabulary_are_signs(ranks, library):
+    texts = ["ab\u0558 c", " \U0003D000!x", "1\U00011DE0 2", "ab\u0559"]
     codec = tokens.BytePairCodec(ranks)
-    for text in ("ab՘ c", " \U0003D000!x", "1\U00011DE0 2", "abՙ"):
-        assert codec.encode(text).tolist() == library.encode_ordinary(text)
+    assert [ids.tolist() for ids in codec.encode(texts)] == [library.encode_ordinary(text) for text in texts]
 
 
 def test_document_tokens_are_those_of_the_library_and_decode_exactly(spark, root, library):
