@@ -8,8 +8,6 @@ then reads, for each place, differences of running sums over the places around i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -21,7 +19,7 @@ SQUARE = 20_000
 ROWS_PER_TASK = 500_000
 
 
-def _sums_around(rows: pd.DataFrame, radius: int, window: int) -> Iterator[pd.DataFrame]:
+def _sums_around(rows: pd.DataFrame, radius: int, window: int) -> pd.DataFrame:
     """For the asking rows of one kind: number and total of all rows near their place on the ``window`` days before."""
     rows = rows.sort_values("day", kind="stable")
     x, y, day, n, total = (rows[name].to_numpy() for name in ("x", "y", "day", "n", "total"))
@@ -29,15 +27,16 @@ def _sums_around(rows: pd.DataFrame, radius: int, window: int) -> Iterator[pd.Da
     place_x, place_y = x[first], y[first]
     asking = np.flatnonzero(rows["asks"].to_numpy())
     asking = asking[np.argsort(at[asking], kind="stable")]
-    for mine in np.split(asking, np.flatnonzero(np.diff(at[asking])) + 1):
-        if not len(mine):
-            continue
+    near_n, near_total = np.zeros((2, len(rows)), np.int64)
+    for mine in np.split(asking, np.flatnonzero(np.diff(at[asking])) + 1) if len(asking) else []:
         here = at[mine[0]]
         near = ((place_x - place_x[here]) ** 2 + (place_y - place_y[here]) ** 2 <= radius ** 2)[at]
         start, end = np.searchsorted(day, day[mine] - window), np.searchsorted(day, day[mine])
-        sums = [np.concatenate([[0], np.cumsum(np.where(near, values, 0))]) for values in (n, total)]
-        found = rows.iloc[mine][["x", "y", "kind", "day"]]
-        yield found.assign(near_n=sums[0][end] - sums[0][start], near_total=sums[1][end] - sums[1][start])
+        for values, sums in ((n, near_n), (total, near_total)):
+            running = np.concatenate([[0], np.cumsum(np.where(near, values, 0))])
+            sums[mine] = running[end] - running[start]
+    found = rows[["x", "y", "kind", "day"]].assign(near_n=near_n, near_total=near_total)
+    return found[rows["asks"].to_numpy()]
 
 
 def earlier_nearby(events: DataFrame, radius: int, window: int, square: int = SQUARE,
@@ -69,9 +68,10 @@ def earlier_nearby(events: DataFrame, radius: int, window: int, square: int = SQ
     dealt = dealt.select("sx", "sy", "part", "x", "y", "kind", "day", "n", "total", (home & (F.col("own") == F.col("part"))).alias("asks"))
 
     def sums(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [part for _, alike in rows.groupby("kind") for part in _sums_around(alike, radius, window)]
-        return pd.concat(found) if found else pd.DataFrame(columns=["x", "y", "kind", "day", "near_n", "near_total"])
+        return pd.concat([_sums_around(alike, radius, window) for _, alike in rows.groupby("kind")])
 
     kind = events.schema["kind"].dataType.simpleString()
-    return dealt.groupBy("sx", "sy", "part").applyInPandas(
+    # a fixed number of partitions, as adaptive execution would pack these few but laborious rows into one task
+    n_tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(n_tasks, "sx", "sy", "part").groupBy("sx", "sy", "part").applyInPandas(
         sums, f"x long, y long, kind {kind}, day int, near_n long, near_total long")
