@@ -307,7 +307,8 @@ def sale_postcode_repair(spark: SparkSession, root: str) -> DataFrame:
     only known postcode on records of that address and district) or ``none``.
     """
     known = read_table(spark, root, "postcode_directory").select(F.col("pcds").alias("found")).distinct()
-    district = F.coalesce(F.regexp_replace(F.upper("district"), r"^\s+|\s+$", ""), F.lit(""))
+    # null if unknown: such records are no evidence for each other
+    district = F.regexp_replace(F.upper("district"), r"^\s+|\s+$", "")
     sales = matching.distinct_sales(read_table(spark, root, "price_paid").select(
         "transaction_id", "postcode", "saon", "paon", "street", "district"))
     sales = sales.select("transaction_id", "postcode", F.col("street").rlike(r"\S").alias("has_street"),
@@ -334,10 +335,10 @@ def sale_postcode_repair(spark: SparkSession, root: str) -> DataFrame:
 
 SALE_POSTCODE_REPAIR_SQL = f"""
 WITH s AS (SELECT DISTINCT transaction_id, postcode, {_CANON.format(c='postcode')} AS canon, street,
-                  {_NORM.format(c="concat_ws(' ', saon, paon, street)")} AS address, coalesce(upper(trim(district)), '') AS district
+                  {_NORM.format(c="concat_ws(' ', saon, paon, street)")} AS address, upper(trim(district)) AS district
            FROM price_paid),
 e AS (SELECT address, district, canon FROM s
-      UNION SELECT {_NORM.format(c="concat_ws(' ', address1, address2)")}, coalesce(upper(trim(local_authority_label)), ''),
+      UNION SELECT {_NORM.format(c="concat_ws(' ', address1, address2)")}, upper(trim(local_authority_label)),
                    {_CANON.format(c='postcode')} FROM energy_certificates),
 one AS (SELECT address, district, min(canon) AS shared FROM e WHERE canon IN (SELECT pcds FROM postcode_directory)
         GROUP BY ALL HAVING count(DISTINCT canon) = 1),

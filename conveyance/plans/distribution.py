@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conveyance.functions.normal import norm_cdf
 from conveyance.operators import distributions as dist
-from conveyance.operators import histograms, ranks
+from conveyance.operators import histograms, mixtures, ranks
 from conveyance.operators.families import FAMILIES, FAMILY_ORDER, SPARK
 from conveyance.sources.tables import read_table
 
@@ -234,6 +234,31 @@ def rank_distributions(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
+def price_mixture(spark: SparkSession, root: str, most: int = 6) -> DataFrame:
+    """Trimmed prices as mixtures of 1 to ``most`` lognormal markets, with the fit of each number of markets.
+
+    ``chosen`` marks the number with the least Bayesian information criterion.
+    """
+    wv = dist.weighted_values(trimmed_prices(spark, root).where("price >= 1"), "price")
+    fits = mixtures.fit_mixtures(wv, most)
+    columns = ("k int, component int, weight double, median_price double, log_sd double, log_likelihood double, ks_d double, "
+               "chosen boolean")
+    if not fits:
+        return spark.createDataFrame([], columns)
+    cum = ranks.cumulative_counts(None, "x", counts=wv.select("x", F.col("w").alias("count")))
+
+    def gap(mixture: mixtures.Mixture) -> F.Column:
+        parts = zip(mixture.weights.tolist(), mixture.means.tolist(), mixture.sds.tolist(), strict=True)
+        cdf = sum((w * norm_cdf((F.log("x") - mean) / sd) for w, mean, sd in parts), F.lit(0.0))
+        return F.max(F.greatest(F.col("cumulative") / F.col("n") - cdf, cdf - (F.col("cumulative") - F.col("count")) / F.col("n")))
+
+    found = cum.agg(F.max("n"), *[gap(mixture) for mixture, _ in fits]).first()
+    criteria = [(3 * k - 1) * math.log(found[0]) - 2 * fit for k, (_, fit) in enumerate(fits, 1)]
+    rows = [(k, number, float(m.weights[number - 1]), math.exp(m.means[number - 1]), float(m.sds[number - 1]), fit, found[k],
+             criteria[k - 1] == min(criteria)) for k, (m, fit) in enumerate(fits, 1) for number in range(1, k + 1)]
+    return spark.createDataFrame(rows, columns)
+
+
 def curve(hist: DataFrame, fit: dist.Fit, centre_span_width: bool = False) -> DataFrame:
     """Per bin: observed and expected counts, both probabilities and both running sums.
 

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conveyance.functions.postcodes import canonical_postcode, matches_pattern, postcode_area
+from conveyance.operators.information import field_information, level_of, level_starts
 from conveyance.operators.least_squares import cross_products, grouped_sums, level_columns, solve
 from conveyance.operators.register import dedupe
 from conveyance.plans.properties import sale_feature_table
+from conveyance.session import cut_lineage
 from conveyance.sources.tables import read_table
 
 
@@ -144,3 +146,24 @@ def price_model_gains(spark: SparkSession, root: str) -> DataFrame:
             r2 = float(1 - residual / (gram[target, target] - gram[intercept, target] ** 2 / n_rows))
         out.append((name, n_rows, r2))
     return spark.createDataFrame(out, "model string, n_rows bigint, r2 double")
+
+
+#: Certificate and sale fields compared with price: those that are cut into tenths, and those that are taken as they are.
+MEASURES = ["current_energy_efficiency", "floor_area", "number_habitable_rooms", "construction_from_year"]
+KINDS = ["area", "property_type", "current_energy_rating", "potential_energy_rating", "built_form", "main_fuel"]
+
+
+def price_field_information(spark: SparkSession, root: str) -> DataFrame:
+    """How many bits each field, and each pair of fields, tells about a sale's price within its year.
+
+    ``chance_bits`` is what fields without any bearing on price would show, so only the excess counts.
+    """
+    sales = cut_lineage(sale_feature_table(spark, root).where("log_price IS NOT NULL AND lmk_key IS NOT NULL")
+                        .select("year", "log_price", *MEASURES, *KINDS))
+    measured = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("double").alias("value")) for f in MEASURES]))
+    # ten values a field at most
+    starts = {row.field: row.starts for row in level_starts(sales.select(measured.alias("m")).select("m.*"), ["field"], "value").collect()}
+    levels = sales.join(F.broadcast(level_starts(sales, ["year"], "log_price")), "year").select(
+        level_of(F.col("log_price"), F.col("starts")).alias("price_level"), *KINDS,
+        *[level_of(F.col(f).cast("double"), F.array(*map(F.lit, starts.get(f, [0.0])))).alias(f) for f in MEASURES])
+    return field_information(levels, "price_level", [*MEASURES, *KINDS])

@@ -3,9 +3,10 @@ monthly change files applied release by release."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from conveyance.functions.dates import week_start
 from conveyance.operators import register
 from conveyance.sources import ingest
 from conveyance.sources.tables import read_table
@@ -98,6 +99,31 @@ def write_register_history(spark: SparkSession, root: str, out: str) -> None:
     register_history(spark, root).write.mode("overwrite").parquet(out)
 
 
+def weekly_figure_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How each monthly release changes the number and value of sales of weeks already published.
+
+    Every version of a sale adds to its week when it becomes valid and takes from it when it ends, so a release's
+    revisions are sums over the versions that it starts or ends, and the register is never rebuilt.
+    """
+    versions = register_history(spark, root).select(
+        week_start("date_of_transfer").alias("week_start"), F.coalesce("price", F.lit(0)).alias("price"), "valid_from", "valid_to")
+    starts = versions.select(F.col("valid_from").alias("release_month"), "week_start", F.lit(1).alias("n"), F.col("price").alias("value"))
+    ends = versions.where("valid_to IS NOT NULL").select(F.col("valid_to").alias("release_month"), "week_start", F.lit(-1).alias("n"),
+                                                         (-F.col("price")).alias("value"))
+    steps = starts.unionByName(ends).groupBy("release_month", "week_start").agg(F.sum("n").alias("n"), F.sum("value").alias("value"))
+    # the starting table has no release month; a week has at most one row a release
+    so_far = Window.partitionBy("week_start").orderBy(F.col("release_month").asc_nulls_first())
+    after = steps.withColumns({"sales_after": F.sum("n").over(so_far), "value_after": F.sum("value").over(so_far)})
+    return after.where("release_month IS NOT NULL AND (n <> 0 OR value <> 0)").select(
+        "release_month", "week_start", (F.col("sales_after") - F.col("n")).alias("sales_before"), "sales_after",
+        (F.col("value_after") - F.col("value")).alias("value_before"), "value_after")
+
+
+def write_weekly_figure_revisions(spark: SparkSession, root: str, out: str) -> None:
+    """Write the revision table (overwritten as a whole on rerun)."""
+    weekly_figure_revisions(spark, root).write.mode("overwrite").parquet(out)
+
+
 def run_monthly_updates(spark: SparkSession, base: DataFrame, changes: DataFrame, out: str) -> list[str]:
     """Apply releases one at a time, each exactly once and in month order.
 
