@@ -14,10 +14,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from conveyance.functions.special import ndtr
 from conveyance.operators.distributions import batched_sums
 
-BINS = 2_000
+BINS = 1_000
 LEAST_SD = 0.05
 POLISHING_PASSES = 8
 
@@ -36,9 +35,6 @@ class Mixture:
             base = np.log(self.weights) - np.log(self.sds) - 0.5 * math.log(2 * math.pi)
         return base - 0.5 * ((z[:, None] - self.means) / self.sds) ** 2
 
-    def cdf(self, z: np.ndarray) -> np.ndarray:
-        return ndtr((z[:, None] - self.means) / self.sds) @ self.weights
-
 
 def sums_for(mixture: Mixture, z: np.ndarray, w: np.ndarray) -> np.ndarray:
     """What one step needs: per component the summed membership and its first two moments, then the log-likelihood."""
@@ -47,7 +43,8 @@ def sums_for(mixture: Mixture, z: np.ndarray, w: np.ndarray) -> np.ndarray:
     parts = np.exp(logs - top[:, None])
     total = parts.sum(axis=1)
     member = parts * (w / total)[:, None]
-    return np.concatenate([member.sum(axis=0), z @ member, (z * z) @ member, [w @ (top + np.log(total))]])
+    first = member * z[:, None]
+    return np.concatenate([member.sum(axis=0), first.sum(axis=0), (first * z[:, None]).sum(axis=0), [np.sum(w * (top + np.log(total)))]])
 
 
 def improved(sums: np.ndarray, before: Mixture, least_sd: float = LEAST_SD) -> Mixture:
@@ -84,7 +81,7 @@ def _fit_histogram(z: np.ndarray, w: np.ndarray, k: int, smaller: Mixture | None
         fit = -math.inf
         for _ in range(steps):
             sums = sums_for(mixture, z, w)
-            if sums[-1] - fit < 1e-9 * abs(sums[-1]):
+            if sums[-1] - fit < 1e-8 * abs(sums[-1]):
                 break
             fit, mixture = sums[-1], improved(sums, mixture)
         if fit > best_fit:

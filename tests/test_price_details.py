@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from conveyance.operators import information, mixtures
-from conveyance.plans import certificates, distribution, modelling, register
+from conveyance.plans import certificates, distribution, modelling, register, valuations
 from conveyance.sources.tables import SCHEMAS, read_table
 from tests.test_register import simulate
 
@@ -122,3 +122,37 @@ def test_records_without_a_district_lend_no_postcode(spark, tmp_path, tiny):
     read_table(spark, tiny, "postcode_directory").write.parquet(str(tmp_path / "postcode_directory.parquet"))
     got = {row.transaction_id: row.method for row in certificates.sale_postcode_repair(spark, str(tmp_path)).collect()}
     assert got == {"a": "as_written", "b": "none", "c": "as_written", "d": "same_address"}
+
+
+def test_valuations_learn_only_from_older_sales_and_beat_plain_means(spark, tmp_path, tiny):
+    """Made-up sales whose price depends on type and floor area, which only certificates tell."""
+    rng = random.Random(8)
+    places = [row.pcds for row in read_table(spark, tiny, "postcode_directory").limit(40).collect()]
+    sale, cert = ({f.name: None for f in SCHEMAS[name].fields} for name in ("price_paid", "energy_certificates"))
+    sales, certs = [], []
+    for n in range(1_500):
+        area, kind, day = rng.choice([50.0, 80.0, 120.0]), rng.choice("DF"), dt.datetime(2020, 1, 1) + dt.timedelta(days=rng.randint(0, 1_500))
+        price = int(math.exp(11 + (kind == "D") + math.log(area / 50) + rng.gauss(0, 0.1)))
+        where = {"postcode": rng.choice(places)}
+        sales.append(sale | where | {"transaction_id": f"t{n}", "price": price, "date_of_transfer": day, "property_type": kind,
+                                     "old_new": "N", "paon": str(n), "street": "OAK ROAD"})
+        certs.append(cert | where | {"lmk_key": f"c{n}", "address1": f"{n} OAK ROAD", "total_floor_area": area,
+                                     "inspection_date": dt.date(2019, 1, 1), "building_reference_number": n, "current_energy_efficiency": 60})
+
+    def write(folder, changed):
+        spark.createDataFrame(changed, SCHEMAS["price_paid"]).write.parquet(f"{folder}/price_paid.parquet")
+        spark.createDataFrame(certs, SCHEMAS["energy_certificates"]).write.parquet(f"{folder}/energy_certificates.parquet")
+        for name in ("postcode_directory", "region_names"):
+            read_table(spark, tiny, name).write.parquet(f"{folder}/{name}.parquet")
+
+    one, other = str(tmp_path / "one"), str(tmp_path / "other")
+    write(one, sales)
+    r2 = valuations.run_price_valuations(spark, one, f"{one}/valued", f"{one}/model")
+    got = {row.transaction_id: row for row in spark.read.parquet(f"{one}/valued").collect()}
+    latest = max(row["date_of_transfer"] for row in sales)
+    assert got.keys() == {row["transaction_id"] for row in sales if (latest - row["date_of_transfer"]).days < 365}
+    assert r2 > 0.9
+    assert 0.7 < sum(row.low <= row.log_price <= row.high for row in got.values()) / len(got) < 0.9
+    write(other, [row | {"price": row["price"] * (3 if row["date_of_transfer"] == latest else 1)} for row in sales])
+    again = valuations.price_valuations(spark, other).collect()
+    assert all(row.estimate == pytest.approx(got[row.transaction_id].estimate, abs=1e-6) for row in again)
