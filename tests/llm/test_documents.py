@@ -82,6 +82,15 @@ def test_near_duplicates_match_brute_force(docs):
     assert kept.columns == docs.columns
 
 
+def test_rows_without_a_key_cut_no_links(spark):
+    rng = random.Random(12)
+    base = words(rng, 60)
+    texts = [(None, f"{base} end"), (1, f"{base} end"), (2, f"{base} ending"), (None, f"{base} last"), (3, f"{base} finish"), (None, None)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id or 0, row.component_id or 0, row.kept) for row in got) == [
+        (0, 0, True), (0, 0, True), (0, 1, False), (1, 1, True), (2, 1, False), (3, 1, False)]
+
+
 def test_mix_reaches_its_targets(docs):
     sized = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
     placed, pieces = mixing.mix_documents(sized, block_words=16)
