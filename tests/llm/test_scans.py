@@ -1,5 +1,7 @@
 """Neighbour search, licences and secrets on small rows made up for the tests."""
 
+import textwrap
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -91,3 +93,42 @@ def test_short_and_odd_passwords_are_found(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     labelled = spark.createDataFrame([(n, 9 if n % 2 else 5, n % 2) for n in range(150)], "doc_id long, start int, secret int")
     assert {row.doc_id for row in secrets.find_secrets(docs, labelled).collect()} == set(range(1, 200, 2))
+
+
+def _wrapped(text, width=76, mark=""):
+    return "\n".join(mark + line for line in textwrap.wrap(text, width))
+
+
+def test_usual_headers_and_whole_texts_are_recognised(spark):
+    # made-up files under real licences
+    known, owner = licenses.PASSAGES, "Copyright (c) 2021 Jo Example\n\n"
+    gpl2, gpl3 = known["GPL-2.0"][1], known["GPL-3.0"][1]
+    files = {
+        "1/LICENSE": ("MIT", owner + _wrapped(known["MIT"][-1])),
+        "2/LICENSE": ("MIT", "MIT License\n\n" + owner + _wrapped(known["MIT"][-1])),
+        "3/LICENSE": ("BSD-3-Clause", owner + _wrapped(known["BSD-3-Clause"][1])),
+        "4/LICENSE": ("BSD-2-Clause", owner + _wrapped(known["BSD-2-Clause"][1])),
+        "5/COPYING": ("GPL-3.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n"
+                                 "The GNU General Public License is a free, copyleft license for software."),
+        "6/LICENSE": ("Apache-2.0", "          Apache License\n      Version 2.0, January 2004\n   http://www.apache.org/licenses/\n\n"
+                                    "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
+        "7/a.c": ("GPL-2.0", _wrapped(gpl2, 70, " * ") + "\nint main(void);"),
+        "7/b.c": ("GPL-3.0", _wrapped(gpl3, 70, " * ") + "\nint main(void);"),
+        "7/c.c": ("GPL-3.0", _wrapped(gpl3, 90, "# ") + "\nimport os"),
+        "8/a.py": ("MIT", "# SPDX-License-Identifier: MIT\nimport os"),
+        "8/b.py": ("Apache-2.0", "/* SPDX-License-Identifier: Apache-2.0 */"),
+        "8/c.py": ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-or-later"),
+        "8/d.py": ("unknown", "// SPDX-License-Identifier: Zebra-1.0"),
+        "3/part/x.py": ("BSD-3-Clause", "import os"),
+    }
+    rows = spark.createDataFrame([(path, text) for path, (_, text) in files.items()], "path string, text string")
+    got = {row.path: row.license for row in licenses.file_licenses(rows, licenses.notice_templates(spark)).collect()}
+    assert got == {path: name for path, (name, _) in files.items()}
+
+
+def test_whole_texts_of_a_folder_are_templates(spark, tmp_path):
+    # an invented licence
+    terms = "You may feed the zebra twice a day, paint its stripes in green and lend it to friends. This license ends at dusk."
+    (tmp_path / "Zebra-1.0.txt").write_text(terms)
+    files = spark.createDataFrame([("LICENSE", "Zebra keepers\n\n" + _wrapped(terms, 30))], "path string, text string")
+    assert licenses.file_licenses(files, licenses.template_files(spark, str(tmp_path))).first().license == "Zebra-1.0"
