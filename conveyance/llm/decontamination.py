@@ -60,11 +60,11 @@ def closest(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
-def _blocks(items: DataFrame, key: str, block_chars: int) -> Iterator[list[tuple[object, str]]]:
+def _blocks(items: DataFrame, key: str, block_chars: int, min_chars: int) -> Iterator[list[tuple[object, str]]]:
     block, size = [], 0
     for row in items.select(key, "text").toLocalIterator():
         text = normalised(row["text"])
-        if len(text) < MIN_CHARS:
+        if len(text) < max(1, min_chars):
             continue
         if block and size + len(text) > block_chars:
             yield block
@@ -76,12 +76,13 @@ def _blocks(items: DataFrame, key: str, block_chars: int) -> Iterator[list[tuple
 
 
 def benchmark_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", item_key: str = "item_id",
-                       chars_per_edit: int = CHARS_PER_EDIT, block_chars: int = BLOCK_CHARS) -> DataFrame:
+                       chars_per_edit: int = CHARS_PER_EDIT, block_chars: int = BLOCK_CHARS,
+                       min_chars: int = MIN_CHARS) -> DataFrame:
     """Every pair of a document and an item that a passage of it matches: both keys and the edits needed.
 
     Texts are compared in lower case with single spaces.  An item of n characters
     may differ by n // chars_per_edit edits.  Null or empty texts match nothing,
-    items under MIN_CHARS characters are left out, and repeated documents or items
+    items under ``min_chars`` characters are left out, and repeated documents or items
     each give their own rows.
     """
     spark = docs.sparkSession
@@ -91,7 +92,7 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", i
     schema = f"`{key}` {doc_type.simpleString()}, `{item_key}` {item_type.simpleString()}, edits int"
     arrow_type = items.select(item_key).limit(0).toArrow().schema.field(0).type
     found = spark.createDataFrame([], schema)
-    for block in _blocks(items, item_key, block_chars):
+    for block in _blocks(items, item_key, block_chars, min_chars):
         shared = spark.sparkContext.broadcast(block)
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
