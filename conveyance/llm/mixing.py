@@ -130,14 +130,14 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", **options: float) -> D
 
     A document comes once for each pass over its source's stream that takes at
     least half of its words.  One without words is in no block and always comes once.
+    All columns are kept, whatever their names.
     """
-    names = docs.columns
-    sized = docs.withColumn("size", count_words(F.col("text"))) if "size" not in names else docs.withColumnRenamed(
-        "size", "cv_own_size").withColumn("size", count_words(F.col("text")))
-    placed, pieces = mix_documents(sized, key, **options)
+    packed = docs.select(F.col(key).alias("cv_key"), "source", count_words(F.col("text")).alias("size"),
+                         F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("cv_row"))
+    placed, pieces = mix_documents(packed, "cv_key", **options)
     passes = (pieces.groupBy("source_no", "ordinal", "pass").agg(F.sum("words").alias("words")))
     rows = placed.join(passes, ["source_no", "ordinal"], "left").filter("size = 0 or 2 * words >= size")
-    return rows.select(*[F.col("cv_own_size").alias("size") if name == "size" else F.col(name) for name in names])
+    return rows.select("cv_row.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
