@@ -76,8 +76,10 @@ _GNU_REST = (" This program is distributed in the hope that it will be useful, b
 #: The GNU licences: name, version and the date below the title.
 _GNU = {
     "AGPL-3.0": ("Affero General Public License", "3", "19 November 2007"),
+    "GPL-1.0": ("General Public License", "1", "February 1989"),
     "GPL-2.0": ("General Public License", "2", "June 1991"),
     "GPL-3.0": ("General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public License", "2", "June 1991"),
     "LGPL-2.1": ("Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": ("Lesser General Public License", "3", "29 June 2007"),
 }
@@ -91,7 +93,7 @@ PASSAGES = {
         "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
         "governing permissions and limitations under the License."],
     "BSD-2-Clause": ["BSD 2-Clause License", f"{_BSD_GRANT} {_BSD_AS_IS}"],
-    "BSD-3-Clause": ["BSD 3-Clause License", f"{_BSD_GRANT} {_BSD_NAMES} {_BSD_AS_IS}", _BSD_NAMES],
+    "BSD-3-Clause": ["BSD 3-Clause License", f"{_BSD_GRANT} {_BSD_NAMES} {_BSD_AS_IS}"],
     "ISC": ["ISC License",
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies."],
@@ -177,7 +179,7 @@ def match_notices(notices: DataFrame, templates: DataFrame, least: float) -> Dat
 
 
 def _notices(files: DataFrame) -> DataFrame:
-    """path, notice, notice_id and grants (a line that grants a licence) for every passage that speaks of a licence."""
+    """path, notice, notice_id, single (it is one line) and grants (it is one and grants a licence) for all notices."""
     lines = F.split("text", "\n")
     near = F.transform(lines, lambda line, at: F.when(line.rlike(_SPEAKS_OF_LICENCE), F.array_join(
         F.slice(lines, F.greatest(at, F.lit(1)), F.lit(_WRAPPED_LINES)), " ")))
@@ -185,19 +187,20 @@ def _notices(files: DataFrame) -> DataFrame:
     whole = F.when(F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE), F.array("text")).otherwise(
         F.array().cast("array<string>"))
     single = F.transform(F.filter(lines, lambda line: line.rlike(_SPEAKS_OF_LICENCE)), lambda line: F.struct(
-        F.trim(line).alias("notice"),
+        F.trim(line).alias("notice"), F.lit(True).alias("single"),
         (line.rlike(_GRANTS_LICENCE) & ~line.rlike(_POINTS_TO_FILE)).alias("grants")))
     longer = F.transform(F.array_distinct(F.concat(F.array_compact(near), paragraphs, whole)), lambda part: F.struct(
-        F.trim(part).alias("notice"), F.lit(False).alias("grants")))
+        F.trim(part).alias("notice"), F.lit(False).alias("single"), F.lit(False).alias("grants")))
     return (files.filter(F.col("text").rlike(_PERMITS)).select("path", F.explode(F.concat(single, longer)).alias("one"))
-            .select("path", "one.notice", "one.grants", F.unhex(F.md5("one.notice")).alias("notice_id")))
+            .select("path", "one.*", F.unhex(F.md5("one.notice")).alias("notice_id")))
 
 
-def file_licenses(files: DataFrame, templates: DataFrame, least: float = 0.7) -> DataFrame:
+def file_licenses(files: DataFrame, templates: DataFrame, least: float = 0.7, least_of_passages: float = 0.8) -> DataFrame:
     """Licence of every file: path, license, similarity, and licensed_by, the directory it is inherited from.
 
     ``files`` has path (parts joined by /) and text; all of a text is read.
-    A file with several notices takes the most similar.  If none is like a template but
+    A file with several notices takes the most similar; longer passages must be more similar
+    than single lines, as legal texts share much of their wording.  If none is like a template but
     one grants a licence, license is UNKNOWN and similarity null, for the file and for
     those that inherit from it.  licensed_by is null for a
     file's own notice, "" is the top directory.  Without any licence, or without a
@@ -210,7 +213,9 @@ def file_licenses(files: DataFrame, templates: DataFrame, least: float = 0.7) ->
     # an unknown licence is further away than any known one
     nearness = F.struct((-F.coalesce("similarity", F.lit(0.0))).alias("away"),
                         F.coalesce("license", F.lit(UNKNOWN)).alias("license"))
-    own = (notices.drop("notice").join(matched, "notice_id", "left").filter(F.col("license").isNotNull() | F.col("grants"))
+    known = F.col("single") | (F.col("similarity") >= least_of_passages)
+    own = (notices.drop("notice").join(matched, "notice_id", "left")
+           .filter((F.col("license").isNotNull() & known) | F.col("grants"))
            .groupBy("path").agg(F.min(nearness).alias("own")))
 
     parts = F.split("path", "/")
