@@ -1,7 +1,7 @@
 """Replacing personal data by pseudonyms of the same format.
 
-E-mail addresses, telephone, card and social security numbers, IPv4 addresses and
-dates are found and validated.  Each stands for a number in a known range, which a
+E-mail addresses, telephone, card, bank account and social security numbers, IP
+addresses and dates are found and validated.  Each stands for a number in a known range, which a
 keyed Feistel network permutes within that range; the result is written back in
 the value's own format.  Equal values get equal pseudonyms in all documents, and
 two values never share one.
@@ -10,7 +10,10 @@ two values never share one.
 from __future__ import annotations
 
 import datetime
+import ipaddress
+import itertools
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
@@ -21,23 +24,37 @@ from pyspark.sql.types import ArrayType, StringType
 from conveyance.session import ship_package
 
 ROUNDS = 8
-FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
-
+#: First days of the spans of time within which dates are permuted.
+SPANS = [datetime.date(1, 1, 1).toordinal(), datetime.date(1900, 1, 1).toordinal(), datetime.date(2100, 1, 1).toordinal(),
+         datetime.date.max.toordinal() + 1]
+MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November",
+          "December"]
+_MONTH = "(?:" + "|".join(f"{name[:3]}(?:{name[3:]})?" for name in MONTHS) + ")"
+
+# No pattern may read a long run of characters again from each of its characters: all start at
+# the edge of a run, or are short.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
-    "date": r"(?<![\w-])\d{4}-\d\d-\d\d(?![\w-])|(?<![\w/])\d\d/\d\d/\d{4}(?![\w/])",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
+    "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)|(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])",
+    "date": r"(?<![\w-])\d{4}-\d\d-\d\d(?!-|\w(?<!T)|T\D)|(?<![\w/])(?:\d\d?/\d\d?/\d{4}|\d{4}/\d\d?/\d\d?)(?![\w/])"
+            r"|(?<![\w.])\d\d?\.\d\d?\.\d{4}(?!\w|\.\d)"
+            rf"|(?<!\w)(?:\d\d? {_MONTH}|{_MONTH} \d\d?,) \d{{4}}(?!\w)",
+    "iban": r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?!\w|-[^\W\d])",
-    "phone": r"(?<!\w)(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    "phone": r"(?<!\w)(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}(?!\w)"
+             r"|(?<!\w)\+[1-9]\d(?:[ .-]?\(?\d\)?){6,13}(?!\w)",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 _EACH = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
 _KINDS = list(PATTERNS)
+_LOCAL_PHONE = re.compile(r"(?:\+1[ .-]?)?((?:\D*\d){10})")
+#: Sum of the digits of twice each digit.
+_DOUBLED = {"0": 0, "1": 2, "2": 4, "3": 6, "4": 8, "5": 1, "6": 3, "7": 5, "8": 7, "9": 9}
 #: How the digits of printed card numbers are grouped.
 _CARD_GROUPS = ([4, 4, 4, 4], [4, 6, 5], [4, 6, 4])
 #: Every value that can be found holds one of these; texts with none are passed on as they are.
-_HINT = re.compile(r"[0-9@]")
+_HINT = re.compile(r"[0-9@]|::")
 
 
 def permute(number: int, size: int, key: bytes, kind: str) -> int:
@@ -56,8 +73,7 @@ def permute(number: int, size: int, key: bytes, kind: str) -> int:
 
 def luhn_digit(digits: str) -> int:
     """The check digit that completes a card number."""
-    total = sum(sum(divmod(int(d) * (2 - n % 2), 10)) for n, d in enumerate(reversed(digits)))
-    return -total % 10
+    return -(sum(map(_DOUBLED.__getitem__, digits[::-2])) + sum(map(int, digits[-2::-2]))) % 10
 
 
 def _fill(form: str, digits: str) -> str:
@@ -84,31 +100,95 @@ def _email(value: str, key: bytes) -> str:
 
 
 def _ip(value: str, key: bytes) -> str | None:
-    parts = [int(part) for part in value.split(".")]
-    if max(parts) > 255:
+    """Addresses of version 6 without a network part, as ``::1``, belong to no one and stay."""
+    try:
+        number = int(ipaddress.IPv6Address(value) if ":" in value else ipaddress.IPv4Address(
+            ".".join(str(int(part)) for part in value.split("."))))
+    except ValueError:
         return None
-    number = permute(int.from_bytes(bytes(parts), "big"), 1 << 32, key, "ip")
-    return ".".join(map(str, number.to_bytes(4, "big")))
-
-
-def _date(value: str, key: bytes) -> str | None:
-    """Dates with slashes are read as day/month, or as month/day if only that gives a date."""
-    for form in ("%Y-%m-%d",) if "-" in value else ("%d/%m/%Y", "%m/%d/%Y"):
+    if ":" not in value:
+        return str(ipaddress.IPv4Address(permute(number, 1 << 32, key, "ip")))
+    if number < 1 << 64:
+        return None
+    while True:
+        number = permute(number, 1 << 128, key, "ip6")
+        if number >= 1 << 64:
+            return str(ipaddress.IPv6Address(number))
+
+
+def _written_date(value: str) -> tuple[datetime.date, Callable[[datetime.date], str], bool] | None:
+    """The date, how to write another one like it, and whether it has the month before the day in digits."""
+    fields = re.findall(r"\w+", value)
+    padded = min(len(field) for field in fields) > 1
+    named = next((n for n, field in enumerate(fields) if field.isalpha()), None)
+    if named is not None:
+        orders = [("d", "m", "y") if named else ("m", "d", "y")]
+    elif len(fields[0]) == 4:
+        orders = [("y", "m", "d")]
+    else:
+        orders = [("d", "m", "y")] + [("m", "d", "y")] * ("/" in value)
+    for order in orders:
+        at = dict(zip(order, fields, strict=True))
+        month = int(at["m"]) if named is None else [name[:3] for name in MONTHS].index(at["m"][:3]) + 1
         try:
-            day = datetime.datetime.strptime(value, form).toordinal()
+            day = datetime.date(int(at["y"]), month, int(at["d"]))
         except ValueError:
             continue
-        if not FIRST_DAY <= day <= LAST_DAY:
-            return None
-        while True:
-            day = FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
-            new = datetime.date.fromordinal(day)
-            # a month/day pseudonym must not read as day/month, where it could be another date's
-            if form != "%m/%d/%Y" or new.day > 12:
-                return new.strftime(form)
+
+        def write(new: datetime.date, order: tuple[str, ...] = order) -> str:
+            digits = "02" if padded else ""
+            name = MONTHS[new.month - 1]
+            if named is not None:
+                name = name[:3] if len(fields[named]) == 3 else name
+            parts = {"d": f"{new.day:{digits}}", "m": f"{new.month:{digits}}" if named is None else name,
+                     "y": f"{new.year:04}"}
+            left = iter([parts[part] for part in order])
+            return re.sub(r"\w+", lambda _: next(left), value)
+
+        return day, write, named is None and order[0] == "m"
     return None
 
 
+def _date(value: str, key: bytes) -> str | None:
+    """Dates with slashes are read as day/month, or as month/day if only that gives a date."""
+    found = _written_date(value)
+    if found is None:
+        return None
+    date, write, month_first = found
+    day = date.toordinal()
+    first, end = next((a, b) for a, b in zip(SPANS, SPANS[1:], strict=False) if day < b)
+    while True:
+        day = first + permute(day - first, end - first, key, "date")
+        new = datetime.date.fromordinal(day)
+        # a month/day pseudonym must not read as day/month, where it could be another date's
+        if not month_first or new.day > 12:
+            return write(new)
+
+
+def _iban_check(country: str, account: str) -> int:
+    """The two check digits of an international bank account number."""
+    return 98 - int("".join(str(int(char, 36)) for char in f"{account}{country}00")) % 97
+
+
+def _iban(value: str, key: bytes) -> str | None:
+    """Country and places of letters and digits stay, and the check digits are made anew."""
+    plain = value.replace(" ", "")
+    country, account = plain[:2], plain[4:]
+    if not 15 <= len(plain) <= 34 or _iban_check(country, account) != int(plain[2:4]):
+        return None
+    number, size = 0, 1
+    for char in account:
+        base, first = (10, 48) if char.isdigit() else (26, 65)
+        number, size = number * base + ord(char) - first, size * base
+    number, new = permute(number, size, key, "iban"), ""
+    for char in reversed(account):
+        base, first = (10, 48) if char.isdigit() else (26, 65)
+        number, digit = divmod(number, base)
+        new = chr(first + digit) + new
+    left = iter(f"{country}{_iban_check(country, new):02}{new}")
+    return "".join(" " if char == " " else next(left) for char in value)
+
+
 def _ssn(value: str, key: bytes) -> str | None:
     def valid(digits: str) -> bool:
         return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
@@ -117,11 +197,16 @@ def _ssn(value: str, key: bytes) -> str | None:
 
 
 def _phone(value: str, key: bytes) -> str:
-    """The written form alone makes a telephone number, so any ten digits stand for any others."""
-    lead = re.match(r"\+1[ .-]?", value)
-    rest = value[lead.end():] if lead else value
-    new = permute(int(re.sub(r"\D", "", rest)), 10 ** 10, key, "phone")
-    return value[:len(value) - len(rest)] + _fill(rest, str(new).zfill(10))
+    """The written form alone makes a telephone number, so any digits stand for any others.
+
+    Ten digits are permuted after +1 or without a country; elsewhere all but the first two are.
+    """
+    local = _LOCAL_PHONE.fullmatch(value)
+    at = local.start(1) if local else 3
+    rest = value[at:]
+    digits = re.sub(r"\D", "", rest)
+    new = permute(int(digits), 10 ** len(digits), key, "phone")
+    return value[:at] + _fill(rest, str(new).zfill(len(digits)))
 
 
 def _digits(form: str, digits: str, valid: Callable[[str], bool], key: bytes, kind: str) -> str | None:
@@ -141,15 +226,16 @@ def _card_span(value: str) -> tuple[int, int]:
     Groups as on printed cards come first, then the earliest and longest number.
     """
     groups = [match.span() for match in re.finditer(r"[0-9]+", value)]
+    digits = "".join(value[a:b] for a, b in groups)
+    starts = [0, *itertools.accumulate(b - a for a, b in groups)]
     spans = []
-    for first in range(len(groups)):
-        for last in range(len(groups), first, -1):
-            sizes = [b - a for a, b in groups[first:last]]
-            if 13 <= sum(sizes) <= 19:
-                start, end = groups[first][0], groups[last - 1][1]
-                digits = re.sub(r"\D", "", value[start:end])
-                if luhn_digit(digits[:-1]) == int(digits[-1]):
-                    spans.append((sizes not in _CARD_GROUPS, start, -end))
+    for first, begin in enumerate(starts[:-1]):
+        if len(digits) - begin < 13:
+            break
+        for last in range(first + 1, len(starts)):
+            if 13 <= starts[last] - begin <= 19 and luhn_digit(digits[begin:starts[last] - 1]) == int(digits[starts[last] - 1]):
+                sizes = [b - a for a, b in groups[first:last]]
+                spans.append((sizes not in _CARD_GROUPS, groups[first][0], -groups[last - 1][1]))
     _, start, end = min(spans, default=(True, 0, -len(value)))
     return start, -end
 
@@ -162,7 +248,7 @@ def _card(value: str, key: bytes) -> str | None:
     return _fill(value, body + str(luhn_digit(body)))
 
 
-_REPLACE = {"email": _email, "ip": _ip, "date": _date, "ssn": _ssn, "card": _card, "phone": _phone}
+_REPLACE = {"email": _email, "ip": _ip, "date": _date, "iban": _iban, "ssn": _ssn, "card": _card, "phone": _phone}
 
 
 def _first_valid(text: str, match: re.Match, key: bytes) -> tuple[int, int, str, str] | None:
@@ -223,6 +309,11 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     return docs.mapInArrow(replace, schema).select(*[c for c in docs.columns if c != "found"], "found")
 
 
-def documents_with_pseudonyms(spark: SparkSession, root: str, secret: str = "corpus pseudonyms") -> DataFrame:
-    """doc_id, the text with personal data replaced, and the kinds of what was found."""
+def documents_with_pseudonyms(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """doc_id, the text with personal data replaced, and the kinds of what was found.
+
+    Without a ``secret`` the session's setting spark.conveyance.pseudonymSecret counts.  If that
+    is unset too, a secret is drawn for this call alone and can't be recovered.
+    """
+    secret = secret or spark.conf.get("spark.conveyance.pseudonymSecret", None) or secrets.token_hex(32)
     return replace_personal_data(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"), secret)

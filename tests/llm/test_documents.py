@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -109,6 +110,16 @@ def test_mix_reaches_its_targets(docs):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_mix_keeps_columns_of_any_name(docs):
+    names = ["target", "words", "start", "ordinal", "size", "pass", "source_no", "source_size"]
+    marked = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in names})
+    plain = Counter(row.doc_id for row in mixing.mixed_documents(docs).collect())
+    got = mixing.mixed_documents(marked).collect()
+    assert Counter(row.doc_id for row in got) == plain and plain
+    assert got[0].__fields__ == marked.columns
+    assert all(row[name] == (None if row.doc_id is None else f"{name}{row.doc_id}") for row in got for name in names)
+
+
 def test_shards_are_even_gapless_and_repeatable(docs):
     rows = sharding.shard_rows(docs, "doc_id", 5).select("doc_id", "shard", "slot").collect()
     slots = defaultdict(list)
@@ -155,6 +166,13 @@ def test_edited_benchmark_items_are_found(spark, docs, empty):
     assert decontamination.benchmark_passages(rows, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_on_request(spark):
+    docs = spark.createDataFrame([(1, "so 6 times 7 IS 42, we say"), (2, "nothing here"), (3, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "6 times 7 is 42"), (8, ""), (9, None)], "item_id long, text string")
+    assert decontamination.benchmark_passages(docs, items).count() == 0
+    assert [tuple(row) for row in decontamination.benchmark_passages(docs, items, min_chars=10).collect()] == [(1, 7, 0)]
+
+
 def test_toxicity_on_documents_never_learned_from(spark):
     # invented documents; the insults stand for wording that only toxic text has
     rng, rows, labels = random.Random(9), [], []
@@ -227,6 +245,40 @@ def test_values_beside_other_digits_are_replaced():
     assert all(personal_data.pseudonymised(personal_data.pseudonymised(day, key)[0], key)[1] == ["date"] for day in days)
 
 
+def test_more_ways_to_write_personal_data_are_replaced():
+    # invented personal data, and account numbers from public examples
+    key = b"k" * 32
+    for value, kind in (
+            ("1980-12-25", "date"), ("29.02.2024", "date"), ("2024/02/29", "date"), ("1/2/1980", "date"), ("1/25/1980", "date"),
+            ("12 March 2024", "date"), ("March 12, 2024", "date"), ("3 Sep 1999", "date"), ("04.07.1776", "date"),
+            ("5551234567", "phone"), ("+15551234567", "phone"), ("+44 20 7946 0958", "phone"), ("+442079460958", "phone"),
+            ("GB82 WEST 1234 5698 7654 32", "iban"), ("DE89370400440532013000", "iban"),
+            ("2001:db8:85a3::8a2e:370:7334", "ip"), ("fe80::dead:beef:cafe:1", "ip")):
+        for text in ("{}", "x {} y", "({}),", "at {}."):
+            new, kinds = personal_data.pseudonymised(text.format(value), key)
+            assert kinds == [kind] and value not in new, (text, value, new)
+        again, kinds = personal_data.pseudonymised(new, key)
+        assert kinds == [kind] and again != new
+    new, kinds = personal_data.pseudonymised("1980-12-25T10:00 and 1980-12-25", key)
+    assert kinds == ["date", "date"] and new[:10] == new[-10:] != "1980-12-25" and new[10:21] == "T10:00 and "
+    a, b = (personal_data.pseudonymised(phone, key)[0] for phone in ("(555) 123-4567", "+1 5551234567"))
+    assert re.sub(r"\D", "", a) == re.sub(r"\D", "", b)[1:]
+    for kept in ("12:30:45", "std::vector", "a :: b", "::1", "GB83 WEST 1234 5698 7654 32", "30.02.2024", "version 1.2.3", "May 40, 2024"):
+        assert personal_data.pseudonymised(kept, key) == (kept, [])
+    days = [f"{day}/{month}/1999" for month in range(1, 13) for day in range(1, 29)]
+    assert len({personal_data.pseudonymised(day, key)[0] for day in days}) == len(days)
+
+
+@pytest.mark.parametrize("piece", ["a1B2", "a.", "1", "a@", "@a.", "a-", "1:", "AB12", "1 "])
+def test_long_runs_take_time_in_step_with_their_length(piece):
+    def seconds(n):
+        start = time.process_time()
+        personal_data.pseudonymised(piece * (n // len(piece)), b"k" * 32)
+        return time.process_time() - start
+
+    assert seconds(200_000) < 20 * max(seconds(20_000), 0.02)
+
+
 def test_empty_tables_give_empty_results(empty):
     assert lines.drop_repeated_lines(empty).count() == 0
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
