@@ -84,6 +84,18 @@ class Moments:
         return self.m0 - BOUND_FRACTION * (span if span > 0 else max(abs(self.m0), 1.0))
 
 
+@dataclass
+class Sample:
+    """Values and their counts, few enough for one task; the fits take it in place of a table."""
+    x: np.ndarray
+    w: np.ndarray
+
+    def moments(self) -> Moments:
+        n = self.w.sum()
+        mean = float(self.w @ self.x / n)
+        return Moments(int(n), mean, math.sqrt(float(self.w @ (self.x - mean) ** 2 / n)), float(self.x.min()), float(self.x.max()))
+
+
 VALUES_PER_TASK = 8192
 
 
@@ -228,7 +240,7 @@ def _profile_inner(name: str, n: float, s: dict) -> tuple[float, float | None, f
     return ll, a, c
 
 
-def batched_sums(wv: DataFrame, labels: list[str], evaluate) -> dict[str, float]:
+def batched_sums(wv: DataFrame | Sample, labels: list[str], evaluate) -> dict[str, float]:
     """Sum many per-value quantities over the ``(x, w)`` pairs in one pass.
 
     ``evaluate(x, w)`` maps NumPy arrays of a batch to one partial sum per
@@ -237,6 +249,9 @@ def batched_sums(wv: DataFrame, labels: list[str], evaluate) -> dict[str, float]
     aggregate, whatever the number of labels (a wide column expression per
     label would instead be compiled afresh for every batch of candidates).
     """
+    if isinstance(wv, Sample):
+        with np.errstate(all="ignore"):
+            return dict(zip(labels, map(float, evaluate(wv.x, wv.w)), strict=True))
     schema = T.StructType([T.StructField(f"c{i}", T.DoubleType()) for i in range(len(labels))])
 
     def fold(batches):
@@ -592,6 +607,24 @@ def fit_families(wv: DataFrame, names: list[str] = FAMILY_ORDER, m: Moments | No
     return [fits[n] for n in names]
 
 
+def refit(fit: Fit, sample: Sample) -> Fit:
+    """Fit the family of ``fit`` to a sample drawn from it, by the same rules, with polishing started at ``fit``."""
+    m, name = sample.moments(), fit.distribution
+    if name in CLOSED_FAMILIES:
+        return _closed(name, m)
+    if name in PROFILE_FAMILIES:
+        return profile_fits(sample, m, [name])[0]
+    bound_s = (m.bound - m.mean) / m.sd
+    loc, scale = (fit.loc - m.mean) / m.sd, fit.scale / m.sd
+    if name == "powerlognorm":
+        start = [math.log(fit.shape_a), math.log(fit.shape_b), math.log(max(bound_s - loc, 1e-9)), math.log(scale)]
+    else:
+        start = [fit.shape_a if name == "skewnorm" else math.log(fit.shape_a), loc, math.log(scale)]
+    th, ll, converged = _polish_together(sample, m, {name: np.array(start)}, bound_s)[name]
+    a, b, loc, scale = _unpack(name, th, bound_s)
+    return Fit(name, a, b, m.mean + m.sd * loc, m.sd * scale, ll - m.n * math.log(m.sd), m.n, converged)
+
+
 def fits_frame(spark, fits: list[Fit]) -> DataFrame:
     return spark.createDataFrame([f.row() for f in fits], FIT_SCHEMA)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conveyance.functions.normal import norm_cdf
 from conveyance.operators import distributions as dist
-from conveyance.operators import histograms, mixtures, ranks
+from conveyance.operators import bootstrap, histograms, mixtures, ranks
 from conveyance.operators.families import FAMILIES, FAMILY_ORDER, SPARK
 from conveyance.sources.tables import read_table
 
@@ -234,6 +234,15 @@ def rank_distributions(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
+def fit_p_values(spark: SparkSession, root: str, replicas: int = 99, seed: int = 11) -> DataFrame:
+    """How often chance alone would put prices as far from each of the thirteen fitted families as they are.
+
+    Unlike the p-values of ``rank_distributions``, these allow for fitting and testing on the same prices.
+    """
+    _, fits, distances = rank_families(spark, trimmed_prices(spark, root), "price")
+    return bootstrap.bootstrap_p_values(spark, fits, distances, replicas, seed)
+
+
 def price_mixture(spark: SparkSession, root: str, most: int = 6) -> DataFrame:
     """Trimmed prices as mixtures of 1 to ``most`` lognormal markets, with the fit of each number of markets.
 
