@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from conveyance.session import cut_lineage
+
 #: Wordings by which projects name their licence, one a line, by SPDX identifier.
 NOTICES = {
     "AGPL-3.0": "Licensed under the GNU Affero General Public License, version 3",
@@ -207,7 +209,7 @@ def file_licenses(files: DataFrame, templates: DataFrame, least: float = 0.7, le
     path, the last three columns are null unless the file has its own notice.
     Repeated rows each give a row.
     """
-    notices = _notices(files)
+    notices = cut_lineage(_notices(files))
     distinct = notices.groupBy("notice_id").agg(F.first("notice").alias("notice"), F.count("*").alias("n"))
     matched = match_notices(distinct, templates, least)
     # an unknown licence is further away than any known one
