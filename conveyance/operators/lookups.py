@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 # Largest lookup, as estimated from its files, that is shipped whole to every executor.
 # Rows take several times as much in memory; a country's directory comes to about 30 MB.
 BROADCAST_BYTES = 64 << 20
-# The same for stored intermediate tables, whose rows are cheap to count.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def directory_columns(directory: DataFrame) -> DataFrame:
@@ -44,11 +42,6 @@ def postcode_region_lookup(directory: DataFrame, regions: DataFrame) -> DataFram
     return attach(coded, names, "region_code").select("region_code", "postcode", "region")
 
 
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (checked with a bounded count)."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def estimated_bytes(df: DataFrame) -> int:
     """The size of ``df`` that Spark's optimizer expects, without running a job.
 

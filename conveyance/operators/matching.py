@@ -1,25 +1,32 @@
 """Matching energy certificates to sales: address keys, exact matches, an
 exact-under-threshold fuzzy match, and certificate history per property.
 
-The fuzzy match must not compare every certificate with every sale of a
-postcode (one postcode can hold a large share of all sales).  It is an
-edit-distance similarity join with prefix filtering: two keys within ``d``
-edits share at least ``max(len) - q + 1 - q d`` of their q-grams, so under one
-order of a postcode's grams (rarest there first) their short prefixes must share a gram.
-Candidate pairs are produced by an equi-join on (postcode, gram) over those
-prefixes and compatible lengths only, then verified with the true edit distance.
-No pair that can reach the threshold is missed.
+The fuzzy match compares the different addresses of a postcode.  Most postcodes hold
+few, so their pairs are formed by a plain join.  A crowded postcode can hold a large share of
+all sales; its addresses are dealt into cells, each a task's worth of certificate and sale addresses.
+A cell first compares lengths and the letters used: ``d`` edits take away or add at
+most ``d`` letters.  Only pairs that pass leave the cell, and their true edit distance
+is taken at once, so pairs are neither shuffled nor stored.  No pair that can reach the threshold is missed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conveyance.functions.addresses import address_key, expand_abbreviations
 from conveyance.functions.postcodes import canonical_postcode
-from conveyance.operators.lookups import fits_broadcast
-from conveyance.session import cut_lineage
+from conveyance.session import cut_lineage, ship_package
+
+#: A postcode with more pairs of addresses than this is crowded.
+CROWDED_PAIRS = 100_000
+#: Addresses of each side in one cell of a crowded postcode.
+CELL_SIDE = 10_000
 
 
 def distinct_sales(sales: DataFrame) -> DataFrame:
@@ -51,71 +58,103 @@ def exact_pairs(cert_keys: DataFrame, sale_keys_: DataFrame) -> DataFrame:
     return c.join(s, ["postcode", "address_key"]).select("lmk_key", "transaction_id")
 
 
-def _grams(df: DataFrame, id_col: str, q: int) -> DataFrame:
-    """Each key's q-grams with their occurrence number, one row per multiset element."""
-    positions = F.sequence(F.lit(1), F.greatest(F.length("key") - q + 1, F.lit(1)))
-    exploded = df.select(id_col, "postcode", "key", F.explode(positions).alias("_pos")) \
-        .withColumn("gram", F.expr(f"substr(key, _pos, {q})"))
-    occ = Window.partitionBy(id_col, "gram").orderBy("_pos")
-    return exploded.withColumn("occ", F.row_number().over(occ)).drop("_pos")
-
-
-def _prefixes(grams: DataFrame, freq: DataFrame, id_col: str, q: int, threshold: float) -> DataFrame:
-    """The rarest ``floor(q (1 - threshold) len) + 1`` grams of each key.
-
-    For a key of length L and a partner of length M >= L within
-    ``d <= floor((1 - threshold) M)`` edits, the pair shares at least
-    ``M - q + 1 - q d`` grams, so the key's prefix of
-    ``L - M + q d + 1 <= q (1 - threshold) L + 1`` grams must meet the partner's.
-    """
-    ranked = grams.join(freq, ["postcode", "gram", "occ"])
-    order = Window.partitionBy(id_col).orderBy("df", "gram", "occ")
-    limit = F.floor(F.lit(q * (1.0 - threshold)) * F.length("key")) + 1
-    return (ranked.withColumn("_rank", F.row_number().over(order))
-            .where(F.col("_rank") <= limit)
-            .select(id_col, "postcode", "gram", "occ", F.length("key").alias("length")))
-
-
-def fuzzy_pairs(certs: DataFrame, sales: DataFrame, threshold: float = 0.85, q: int = 2) -> DataFrame:
+def letter_masks(keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's length and a 64-bit mask of its letters, a letter's second occurrence counting as another letter."""
+    lengths = np.fromiter(map(len, keys), np.int64, len(keys))
+    letters = np.frombuffer("".join(keys).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    letters = np.sort(np.repeat(np.arange(len(keys)), lengths) << 21 | letters)
+    first = np.flatnonzero(np.diff(letters, prepend=-1))
+    occurrence = np.arange(len(letters)) - np.repeat(first, np.diff(first, append=len(letters)))
+    bits = np.uint64(1) << ((letters & 0x1FFFFF) * 11 + occurrence * 29 & 63).astype(np.uint64)
+    masks = np.zeros(len(keys), np.uint64)
+    filled = lengths > 0
+    if len(letters):
+        masks[filled] = np.bitwise_or.reduceat(bits, (np.cumsum(lengths) - lengths)[filled])
+    return lengths, masks
+
+
+def _alike_in_letters(certs: list[str], sales: list[str], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs whose lengths and letters allow a similarity of ``threshold``."""
+    lengths, masks = letter_masks(sales)
+    order = np.argsort(lengths, kind="stable")
+    lengths, masks = lengths[order], masks[order]
+
+    @lru_cache(None)
+    def reach(length: int) -> tuple[int, int, np.ndarray]:
+        edits = np.floor((1 - threshold) * np.maximum(lengths, length) + 1e-9)
+        near = np.flatnonzero(np.abs(lengths - length) <= edits)  # without gaps, as lengths are in order
+        start, end = (near[0], near[-1] + 1) if len(near) else (0, 0)
+        return start, end, np.minimum(edits[start:end], 64).astype(np.uint8)
+
+    left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for at, (length, mask) in enumerate(zip(*letter_masks(certs), strict=True)):
+        start, end, edits = reach(int(length))
+        found = np.flatnonzero(np.bitwise_count(masks[start:end] & ~mask) <= edits)
+        found = found[np.bitwise_count(mask & ~masks[start:end][found]) <= edits[found]]
+        left.append(np.full(len(found), at))
+        right.append(order[start + found])
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _crowded_pairs(certs: DataFrame, sales: DataFrame, sizes: DataFrame, threshold: float, side: int) -> DataFrame:
+    """Plausible pairs (postcode, a, b, transaction_id) of the postcodes in ``sizes``."""
+    ship_package(certs.sparkSession)
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each address in one band of its own side, once for each band of the other."""
+        def bands(size: str) -> Column:
+            return F.ceil(F.col(size) / side)
+
+        return (rows.join(F.broadcast(sizes), "postcode")
+                .withColumn(own, F.pmod(F.xxhash64("key"), bands(own)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), bands(other) - 1))))
+
+    cells = (dealt(certs.withColumn("transaction_id", F.lit(None).cast("string")), "n_certs", "n_sales")
+             .withColumn("sale", F.lit(False)).unionByName(dealt(sales, "n_sales", "n_certs").withColumn("sale", F.lit(True))))
+
+    def plausible(cell: pa.Table) -> pa.Table:
+        c, s = cell.filter(pc.invert(cell["sale"])), cell.filter(cell["sale"])
+        left, right = _alike_in_letters(c["key"].to_pylist(), s["key"].to_pylist(), threshold)
+        c, s = c.take(pa.array(left)), s.take(pa.array(right))
+        return pa.table({"postcode": c["postcode"], "a": c["key"], "b": s["key"], "transaction_id": s["transaction_id"]})
+
+    # a fixed number of partitions, as adaptive execution would pack these small but laborious cells into one task
+    n_tasks = int(certs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (cells.repartition(n_tasks, "postcode", "n_certs", "n_sales").groupBy("postcode", "n_certs", "n_sales")
+            .applyInArrow(plausible, "postcode string, a string, b string, transaction_id string"))
+
+
+def fuzzy_pairs(certs: DataFrame, sales: DataFrame, threshold: float = 0.85, crowded_pairs: int = CROWDED_PAIRS,
+                cell_side: int = CELL_SIDE) -> DataFrame:
     """Best sale per certificate with ``1 - d / max(len) >= threshold``.
 
     ``certs`` has (lmk_key, postcode, key); ``sales`` has (transaction_id,
     postcode, key).  Only sales in postcodes that hold a certificate take part.
-    Gram frequencies over both sides fix the order within a postcode; each key keeps its
-    rarest ``floor(q (1 - threshold) len) + 1`` grams, enough for the count
-    filter to guarantee a shared gram with any key it can match.  Keys shorter than q characters form a single whole-key gram and so
-    only meet identical keys, which is all they can match.
     """
-    # the score depends on the key alone, so one sale per (postcode, key) -- the
-    # smallest id, which wins ties -- stands for all sales of that address
-    sales = (sales.join(certs.select("postcode").distinct(), "postcode", "left_semi")
-             .groupBy("postcode", "key").agg(F.min("transaction_id").alias("transaction_id")))
-    # each side's grams feed both the frequencies and the prefixes, and the
-    # frequencies feed both the size check and the join: materialise each once
-    cg = cut_lineage(_grams(certs, "lmk_key", q))
-    sg = cut_lineage(_grams(sales, "transaction_id", q))
-    freq = cut_lineage(cg.select("postcode", "gram", "occ").unionByName(sg.select("postcode", "gram", "occ"))
-                       .groupBy("postcode", "gram", "occ").agg(F.count(F.lit(1)).alias("df")))
-    if fits_broadcast(freq):
-        freq = F.broadcast(freq)
-    cp = _prefixes(cg, freq, "lmk_key", q, threshold)
-    sp = _prefixes(sg, freq, "transaction_id", q, threshold)
-    slack = F.floor(F.lit(1.0 - threshold) * F.greatest("c.length", "s.length"))
-    same = [F.col(f"c.{name}") == F.col(f"s.{name}") for name in ("postcode", "gram", "occ")]
-    cand = (cp.alias("c").join(sp.alias("s"), [*same, F.abs(F.col("c.length") - F.col("s.length")) <= slack])
-            .select("lmk_key", "transaction_id").distinct())
-    a = certs.select("lmk_key", F.col("key").alias("a"))
-    b = sales.select("transaction_id", F.col("key").alias("b"))
-    scored = (cand.join(a, "lmk_key").join(b, "transaction_id")
-              .withColumn("_m", F.greatest(F.length("a"), F.length("b")))
-              .withColumn("_d", F.levenshtein("a", "b"))
-              .withColumn("score", F.when(F.col("_m") == 0, F.lit(1.0))
-                          .otherwise(F.lit(1.0) - F.col("_d") / F.col("_m")))
-              .where(F.col("score") >= threshold))
-    best = scored.groupBy("lmk_key").agg(
-        F.min(F.struct((-F.col("score")).alias("_neg"), F.col("transaction_id"))).alias("_b"))
-    return best.select("lmk_key", F.col("_b.transaction_id").alias("transaction_id"),
-                       (-F.col("_b._neg")).alias("score"))
+    certs = cut_lineage(certs.select("lmk_key", "postcode", "key").where("lmk_key IS NOT NULL"))
+    # the score depends on the keys alone, so each is compared once; of the sales at an
+    # address the smallest id, which wins ties, stands for all
+    wanted = cut_lineage(certs.select("postcode", "key").distinct())
+    sales = cut_lineage(sales.join(wanted.select("postcode").distinct(), "postcode", "left_semi")
+                        .groupBy("postcode", "key").agg(F.min("transaction_id").alias("transaction_id"))
+                        .where("transaction_id IS NOT NULL"))
+    sizes = (wanted.groupBy("postcode").agg(F.count("*").alias("n_certs"))
+             .join(sales.groupBy("postcode").agg(F.count("*").alias("n_sales")), "postcode"))
+    # few: each has hundreds of addresses
+    crowded = cut_lineage(sizes.where(F.col("n_certs") * F.col("n_sales") > crowded_pairs))
+    names = F.broadcast(crowded.select("postcode"))
+    most = F.greatest(F.length("a"), F.length("b"))
+    few = (wanted.join(names, "postcode", "left_anti").withColumnRenamed("key", "a")
+           .join(sales.join(names, "postcode", "left_anti").withColumnRenamed("key", "b"), "postcode")
+           .where(F.abs(F.length("a") - F.length("b")) <= F.floor((1 - threshold) * most + 1e-9)))
+    pairs = few.select("postcode", "a", "b", "transaction_id")
+    if not crowded.isEmpty():
+        pairs = pairs.unionByName(_crowded_pairs(wanted, sales, crowded, threshold, cell_side))
+    score = F.when(most == 0, F.lit(1.0)).otherwise(F.lit(1.0) - F.levenshtein("a", "b") / most)
+    best = (pairs.withColumn("score", score).where(F.col("score") >= threshold).groupBy("postcode", F.col("a").alias("key"))
+            .agg(F.min(F.struct((-F.col("score")).alias("_neg"), "transaction_id")).alias("_b")))
+    return certs.join(best, ["postcode", "key"]).groupBy("lmk_key").agg(F.min("_b").alias("_b")).select(
+        "lmk_key", F.col("_b.transaction_id").alias("transaction_id"), (-F.col("_b._neg")).alias("score"))
 
 
 def fuzzy_inputs(cert_keys: DataFrame, sale_keys_: DataFrame, exact: DataFrame) -> tuple[DataFrame, DataFrame]:
