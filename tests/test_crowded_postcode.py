@@ -67,3 +67,7 @@ def test_few_pairs_leave_a_crowded_postcode(spark):
 def test_summary_of_a_crowded_postcode(spark, crowded):
     got = _equals_all_pairs(spark, crowded, certificates.certificate_match_summary, certificates.CERTIFICATE_MATCH_SUMMARY_SQL)
     assert len(got) == 2
+
+
+def test_fuzzy_match_of_a_crowded_postcode(spark, crowded):
+    assert len(_equals_all_pairs(spark, crowded, certificates.epc_fuzzy_match, certificates.EPC_FUZZY_MATCH_SQL)) > 100
