@@ -71,3 +71,7 @@ def test_summary_of_a_crowded_postcode(spark, crowded):
 
 def test_fuzzy_match_of_a_crowded_postcode(spark, crowded):
     assert len(_equals_all_pairs(spark, crowded, certificates.epc_fuzzy_match, certificates.EPC_FUZZY_MATCH_SQL)) > 100
+
+
+def test_property_reference_in_a_crowded_postcode(spark, crowded):
+    _equals_all_pairs(spark, crowded, certificates.sale_property_reference, certificates.SALE_PROPERTY_REFERENCE_SQL)
