@@ -15,6 +15,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from conveyance.session import cut_lineage
+
 Pattern = frozenset[str]
 
 
@@ -22,6 +24,13 @@ def _patterns(fields: list[str]) -> list[Pattern]:
     return [frozenset(some) for n in range(len(fields) + 1) for some in combinations(fields, n)]
 
 
+def _agreeing_pairs(alike: DataFrame, on: list[str]) -> DataFrame:
+    """One row: how many pairs agree at least ``on`` these columns."""
+    sums = alike.groupBy(*on).agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
+    pairs = F.sum(F.col("l").cast("decimal(19,0)") * F.col("r").cast("decimal(19,0)"))
+    return sums.agg(F.coalesce(pairs, F.lit(0)).alias("pairs"))
+
+
 def pattern_counts(left: DataFrame, right: DataFrame, fields: list[str], block: str) -> dict[Pattern, int]:
     """For each set of fields, how many pairs within a block agree on exactly these.
 
@@ -30,17 +39,12 @@ def pattern_counts(left: DataFrame, right: DataFrame, fields: list[str], block:
     patterns = _patterns(fields)
     sides = left.select(block, *fields, F.lit(1).alias("l"), F.lit(0).alias("r")).unionByName(
         right.select(block, *fields, F.lit(0).alias("l"), F.lit(1).alias("r")))
-    alike = sides.groupBy(block, *fields).agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
-    views = F.explode(F.array(*[
-        F.struct(F.lit(n).alias("pattern"), *[(F.col(f) if f in pattern else F.lit("")).alias(f"on_{f}") for f in fields])
-        for n, pattern in enumerate(patterns)])).alias("view")
-    sums = alike.select(block, views, "l", "r").groupBy(block, "view").agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
-    pairs = F.sum(F.col("l").cast("decimal(19,0)") * F.col("r").cast("decimal(19,0)"))
-    at_least = {patterns[row.pattern]: int(row.pairs)
-                for row in sums.groupBy(F.col("view.pattern").alias("pattern")).agg(pairs.alias("pairs")).collect()}
+    alike = cut_lineage(sides.groupBy(block, *fields).agg(F.sum("l").alias("l"), F.sum("r").alias("r")))
+    # each pattern is summed by itself, so that no task holds the groups of all patterns at once
+    at_least = {pattern: int(_agreeing_pairs(alike, [block, *sorted(pattern)]).first().pairs) for pattern in patterns}
     exactly: dict[Pattern, int] = {}
     for pattern in reversed(patterns):
-        exactly[pattern] = at_least.get(pattern, 0) - sum(n for wider, n in exactly.items() if pattern < wider)
+        exactly[pattern] = at_least[pattern] - sum(n for wider, n in exactly.items() if pattern < wider)
     return exactly
 
 

@@ -93,6 +93,15 @@ def test_a_field_that_speaks_against_a_match_is_followed(spark):
     assert none.columns == ["l", "r", "confidence"] and none.count() == 0
 
 
+def test_match_patterns_are_summed_one_at_a_time(spark):
+    alike = spark.createDataFrame([("p", "1", "x", 2, 3), ("p", "1", "y", 1, 0), ("q", "1", "x", 4, 0)],
+                                  "block string, house string, street string, l long, r long")
+    pairs = match_model._agreeing_pairs(alike, ["block", "house"])
+    assert int(pairs.first().pairs) == 9
+    # no row is repeated for the sake of other patterns
+    assert "Generate" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_match_confidence_of_the_tables(spark, tiny):
     got = {row.lmk_key: row for row in certificates.certificate_match_confidence(spark, tiny).collect()}
     exact = certificates.epc_exact_match(spark, tiny).select("lmk_key").distinct().collect()
