@@ -15,13 +15,21 @@ from conveyance.sources.tables import read_table
 RADIUS, WINDOW = 5_000, 365
 
 
+def with_comparables(placed: DataFrame, radius: int = RADIUS, window: int = WINDOW) -> DataFrame:
+    """Sales at x and y, of a kind, on a day number and with a value, each with its comparables' number and mean price."""
+    ship_package(placed.sparkSession)
+    near = earlier_nearby(placed.where("x IS NOT NULL AND y IS NOT NULL"), radius, window)
+    n = F.coalesce("near_n", F.lit(0))
+    return placed.join(near, ["x", "y", "kind", "day"], "left").select(
+        *[placed[name] for name in placed.columns], n.alias("comparables"), F.when(n > 0, F.col("near_total") / n).alias("mean_price"))
+
+
 def neighbourhood_prices(spark: SparkSession, root: str, radius: int = RADIUS, window: int = WINDOW) -> DataFrame:
     """For each distinct sale the number and mean price of its comparables.
 
     A comparable is a sale of the same property type, at most ``radius`` metres away and 1 to ``window`` days earlier.
     Sales without coordinates have none and count for nobody.
     """
-    ship_package(spark)
     sales = dedupe(read_table(spark, root, "price_paid").select("transaction_id", "price", "date_of_transfer", "postcode",
                                                                 "property_type"))
     places = lookups.directory_columns(read_table(spark, root, "postcode_directory")).select(
@@ -29,10 +37,7 @@ def neighbourhood_prices(spark: SparkSession, root: str, radius: int = RADIUS, w
     placed = lookups.attach(sales, places, "postcode").select(
         "transaction_id", "x", "y", F.col("property_type").alias("kind"), F.unix_date(to_day("date_of_transfer")).alias("day"),
         F.col("price").alias("value"))
-    near = earlier_nearby(placed.where("x IS NOT NULL AND y IS NOT NULL"), radius, window)
-    n = F.coalesce("near_n", F.lit(0))
-    return placed.join(near, ["x", "y", "kind", "day"], "left").select(
-        "transaction_id", n.alias("comparables"), F.when(n > 0, F.col("near_total") / n).alias("mean_price"))
+    return with_comparables(placed, radius, window).select("transaction_id", "comparables", "mean_price")
 
 
 NEIGHBOURHOOD_PRICES_SQL = f"""

@@ -15,6 +15,8 @@ from conveyance.operators.register import dedupe
 from conveyance.sources.tables import read_table
 
 ADDRESS = ["postcode", "saon", "paon", "street"]
+CERTIFICATE_DETAILS = ["lmk_key", "current_energy_rating", "potential_energy_rating", "current_energy_efficiency", "built_form",
+                       "floor_area", "number_habitable_rooms", "construction_from_year", "main_fuel"]
 
 
 def property_register(spark: SparkSession, root: str) -> DataFrame:
@@ -38,24 +40,27 @@ def write_property_register(spark: SparkSession, root: str, out: str) -> None:
     property_register(spark, root).write.mode("overwrite").partitionBy("source").parquet(out)
 
 
-def sale_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct sale with its location and the property's latest certificate inspected by the transfer date."""
+def sales_with_certificates(spark: SparkSession, root: str, wanted: list[str] | None = None) -> DataFrame:
+    """Every distinct sale with its day, price and location, and the latest certificate known at the time.
+
+    Of the certificate only the ``wanted`` details are carried along, or all.
+    """
     certs, sales = with_property(
         read_table(spark, root, "energy_certificates"),
         dedupe(read_table(spark, root, "price_paid").select("transaction_id", "price", "date_of_transfer", "property_type",
                                                             "old_new", *ADDRESS)))
     canon = canonical_postcode("postcode")
     built = F.regexp_extract("construction_age_band", r"(\d{4})", 1)
-    details = F.struct(
-        "lmk_key", "current_energy_rating", "potential_energy_rating", "current_energy_efficiency",
-        F.when(F.col("built_form") != "NO DATA!", F.col("built_form")).alias("built_form"),
-        F.when(F.col("total_floor_area") > 0, F.col("total_floor_area")).alias("floor_area"), "number_habitable_rooms",
-        F.when(built != "", built.cast("int")).alias("construction_from_year"),
-        F.when(F.col("main_fuel") != "NO DATA!", F.col("main_fuel")).alias("main_fuel"))
+    known_details = {name: F.col(name) for name in CERTIFICATE_DETAILS} | {
+        "built_form": F.when(F.col("built_form") != "NO DATA!", F.col("built_form")),
+        "floor_area": F.when(F.col("total_floor_area") > 0, F.col("total_floor_area")),
+        "construction_from_year": F.when(built != "", built.cast("int")),
+        "main_fuel": F.when(F.col("main_fuel") != "NO DATA!", F.col("main_fuel"))}
+    details = F.struct(*[known_details[name].alias(name) for name in wanted or CERTIFICATE_DETAILS])
     sale = F.struct(
         "transaction_id", F.when(F.col("price") >= 1, F.log("price")).alias("log_price"),
         F.year("date_of_transfer").alias("year"), F.when(matches_pattern(canon), postcode_area(canon)).alias("area"),
-        "property_type", (F.col("old_new") == "Y").alias("new_build"), "postcode")
+        "property_type", (F.col("old_new") == "Y").alias("new_build"), "postcode", "price")
     # on the day of a sale, certificates come first
     events = certs.select("property", F.col("inspection_date").alias("day"), F.lit(False).alias("sold"),
                           "lodgement_datetime", "lmk_key", details.alias("details")).unionByName(
@@ -65,9 +70,14 @@ def sale_feature_table(spark: SparkSession, root: str) -> DataFrame:
     known = events.withColumn("details", F.last("details", ignorenulls=True).over(so_far)).where("sold")
     places = lookups.attach(lookups.directory_columns(read_table(spark, root, "postcode_directory")),
                             lookups.region_names(read_table(spark, root, "region_names")), "region_code")
-    placed = lookups.attach(known.select("sale.*", "details"), places.drop("region_code"), "postcode")
+    placed = lookups.attach(known.select("sale.*", "day", "details"), places.drop("region_code"), "postcode")
     return placed.select("transaction_id", "log_price", "year", "area", "property_type", "new_build", "region", "easting",
-                         "northing", "details.*")
+                         "northing", "details.*", "day", "price")
+
+
+def sale_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct sale with its location and the property's latest certificate inspected by the transfer date."""
+    return sales_with_certificates(spark, root).drop("day", "price")
 
 
 def write_sale_feature_table(spark: SparkSession, root: str, out: str) -> None:

@@ -8,31 +8,32 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conveyance.functions.dates import to_day
-from conveyance.operators.register import dedupe
-from conveyance.plans.neighbourhood import neighbourhood_prices
-from conveyance.plans.properties import sale_feature_table
+from conveyance.plans.neighbourhood import with_comparables
+from conveyance.plans.properties import sales_with_certificates
 from conveyance.session import cut_lineage
-from conveyance.sources.tables import read_table
 
 #: Sales this many days before the latest one, or fewer, are valued; older ones are learned from.
 SCORED_DAYS = 365
 #: Shares of residuals below the range and below its upper end.
 RANGE = (0.1, 0.9)
+CERTIFICATE_FIELDS = ["built_form", "floor_area", "number_habitable_rooms", "current_energy_efficiency"]
 FACTORS = ["area", "property_type", "region", "built_form", "new_build"]
 NUMBERS = ["log_floor_area", "log_rooms", "current_energy_efficiency", "log_nearby"]
 
 
 def valuation_features(spark: SparkSession, root: str) -> DataFrame:
     """Every priced sale with its age in days and the details that the model uses; unknown numbers are 0 and flagged."""
-    days = dedupe(read_table(spark, root, "price_paid").select("transaction_id", to_day("date_of_transfer").alias("day")))
-    latest = days.agg(F.max("day").alias("latest"))  # one row
-    sales = (sale_feature_table(spark, root).where("log_price IS NOT NULL").join(neighbourhood_prices(spark, root), "transaction_id")
-             .join(days, "transaction_id").join(F.broadcast(latest), F.lit(True)))
+    # stored once, as the sales are read for their own features, as others' neighbours and for the latest day
+    placed = cut_lineage(sales_with_certificates(spark, root, CERTIFICATE_FIELDS).select(
+        "transaction_id", "log_price", "area", "region", "new_build", *CERTIFICATE_FIELDS, F.col("property_type").alias("kind"),
+        F.col("easting").alias("x"), F.col("northing").alias("y"), F.unix_date("day").alias("day"), F.col("price").alias("value")))
+    latest = placed.agg(F.max("day").alias("latest"))  # one row
+    sales = (with_comparables(placed).where("log_price IS NOT NULL").withColumnRenamed("kind", "property_type")
+             .join(F.broadcast(latest), F.lit(True)))
     numbers = dict(zip(NUMBERS, [F.log("floor_area"), F.log(F.greatest("number_habitable_rooms", F.lit(1))),
                                  F.col("current_energy_efficiency").cast("double"), F.log("mean_price")], strict=True))
     return sales.select(
-        "transaction_id", "log_price", F.datediff("latest", "day").alias("age"),
+        "transaction_id", "log_price", (F.col("latest") - F.col("day")).alias("age"),
         *[F.coalesce(F.col(name).cast("string"), F.lit("unknown")).alias(name) for name in FACTORS],
         *[F.coalesce(value, F.lit(0.0)).alias(name) for name, value in numbers.items()],
         *[value.isNull().cast("double").alias(f"no_{name}") for name, value in numbers.items()])

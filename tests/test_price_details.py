@@ -124,6 +124,11 @@ def test_records_without_a_district_lend_no_postcode(spark, tmp_path, tiny):
     assert got == {"a": "as_written", "b": "none", "c": "as_written", "d": "same_address"}
 
 
+def test_valuation_features_derive_the_sales_once(spark, tiny):
+    plan = valuations.valuation_features(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "price_paid" not in plan  # stored sales serve as features, as neighbours and for the latest day
+
+
 def test_valuations_learn_only_from_older_sales_and_beat_plain_means(spark, tmp_path, tiny):
     """Made-up sales whose price depends on type and floor area, which only certificates tell."""
     rng = random.Random(8)
