@@ -3,19 +3,21 @@ exact-under-threshold fuzzy match, and certificate history per property.
 
 The fuzzy match compares the different addresses of a postcode.  Most postcodes hold
 few, so their pairs are formed by a plain join.  A crowded postcode can hold a large share of
-all sales; its addresses are dealt into cells, each a task's worth of certificate and sale addresses.
-A cell first compares lengths and the letters used: ``d`` edits take away or add at
-most ``d`` letters.  Only pairs that pass leave the cell, and their true edit distance
+all sales; its addresses are packed into bands, and every band of certificates meets every band of sales.
+Bands are shuffled once and read again by each task that needs them, so disk grows with the addresses.
+Two bands first compare lengths and the letters used: ``d`` edits take away or add at
+most ``d`` letters.  Only pairs that pass go on, and their true edit distance
 is taken at once, so pairs are neither shuffled nor stored.  No pair that can reach the threshold is missed.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,8 @@ from conveyance.session import cut_lineage, ship_package
 
 #: A postcode with more pairs of addresses than this is crowded.
 CROWDED_PAIRS = 100_000
-#: Addresses of each side in one cell of a crowded postcode.
-CELL_SIDE = 10_000
+#: Addresses in one band of a crowded postcode.
+BAND_SIZE = 20_000
 
 
 def distinct_sales(sales: DataFrame) -> DataFrame:
@@ -58,6 +60,11 @@ def exact_pairs(cert_keys: DataFrame, sale_keys_: DataFrame) -> DataFrame:
     return c.join(s, ["postcode", "address_key"]).select("lmk_key", "transaction_id")
 
 
+def exactly_matched(cert_keys: DataFrame, sale_keys_: DataFrame) -> DataFrame:
+    """lmk_key of the certificates that have an exact pair; the pairs themselves are not formed."""
+    return cert_keys.join(sale_keys_, ["postcode", "address_key"], "left_semi").select(F.col("id").alias("lmk_key"))
+
+
 def letter_masks(keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Each key's length and a 64-bit mask of its letters, a letter's second occurrence counting as another letter."""
     lengths = np.fromiter(map(len, keys), np.int64, len(keys))
@@ -87,9 +94,11 @@ def _alike_in_letters(certs: list[str], sales: list[str], threshold: float) -> t
         return start, end, np.minimum(edits[start:end], 64).astype(np.uint8)
 
     left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    other, n_other = np.empty_like(masks), np.empty(len(masks), np.uint8)  # reused, as new ones for each key take longer than the filter
     for at, (length, mask) in enumerate(zip(*letter_masks(certs), strict=True)):
         start, end, edits = reach(int(length))
-        found = np.flatnonzero(np.bitwise_count(masks[start:end] & ~mask) <= edits)
+        np.bitwise_and(masks[start:end], ~mask, out=other[:end - start])
+        found = np.flatnonzero(np.bitwise_count(other[:end - start], out=n_other[:end - start]) <= edits)
         found = found[np.bitwise_count(mask & ~masks[start:end][found]) <= edits[found]]
         left.append(np.full(len(found), at))
         right.append(order[start + found])
@@ -97,39 +106,47 @@ def _alike_in_letters(certs: list[str], sales: list[str], threshold: float) -> t
 
 
 def _crowded_pairs(certs: DataFrame, sales: DataFrame, sizes: DataFrame, threshold: float, side: int) -> DataFrame:
-    """Plausible pairs (postcode, a, b, transaction_id) of the postcodes in ``sizes``."""
+    """Plausible pairs (postcode, a, b, transaction_id) of the postcodes in ``sizes``, from bands of about ``side`` addresses."""
     ship_package(certs.sparkSession)
+    n_tasks = int(certs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        """Each address in one band of its own side, once for each band of the other."""
-        def bands(size: str) -> Column:
-            return F.ceil(F.col(size) / side)
-
-        return (rows.join(F.broadcast(sizes), "postcode")
-                .withColumn(own, F.pmod(F.xxhash64("key"), bands(own)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), bands(other) - 1))))
-
-    cells = (dealt(certs.withColumn("transaction_id", F.lit(None).cast("string")), "n_certs", "n_sales")
-             .withColumn("sale", F.lit(False)).unionByName(dealt(sales, "n_sales", "n_certs").withColumn("sale", F.lit(True))))
+    def bands(size: str) -> Column:
+        return F.ceil(F.col(size) / side)
 
-    def plausible(cell: pa.Table) -> pa.Table:
-        c, s = cell.filter(pc.invert(cell["sale"])), cell.filter(cell["sale"])
-        left, right = _alike_in_letters(c["key"].to_pylist(), s["key"].to_pylist(), threshold)
-        c, s = c.take(pa.array(left)), s.take(pa.array(right))
-        return pa.table({"postcode": c["postcode"], "a": c["key"], "b": s["key"], "transaction_id": s["transaction_id"]})
+    n_certs, n_sales = sizes.agg(F.sum(bands("n_certs")), F.sum(bands("n_sales"))).first()
+    cert_parts = min(n_certs, math.isqrt(n_tasks) + 1)
+    sale_parts = min(n_sales, n_tasks // cert_parts + 1)
 
-    # a fixed number of partitions, as adaptive execution would pack these small but laborious cells into one task
-    n_tasks = int(certs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (cells.repartition(n_tasks, "postcode", "n_certs", "n_sales").groupBy("postcode", "n_certs", "n_sales")
-            .applyInArrow(plausible, "postcode string, a string, b string, transaction_id string"))
+    def packed(rows: DataFrame, size: str, parts: int, name: str, *columns: str) -> DataFrame:
+        """A row for each band, dealt evenly over ``parts`` partitions."""
+        return (rows.join(F.broadcast(sizes), "postcode")
+                .groupBy("postcode", F.pmod(F.xxhash64("key"), bands(size)).alias("band"))
+                .agg(F.collect_list(F.struct(*columns)).alias(name))
+                .repartitionById(parts, (F.pmod(F.xxhash64("postcode"), F.lit(parts)) + F.col("band")).cast("int"))
+                .select("postcode", name))
+
+    def plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                c, s = batch["certs"][at].values, batch["sales"][at].values
+                left, right = _alike_in_letters(c.field("key").to_pylist(), s.field("key").to_pylist(), threshold)
+                c, s = c.take(pa.array(left)), s.take(pa.array(right))
+                postcode = pa.array([batch["postcode"][at].as_py()] * len(left), pa.string())
+                yield pa.RecordBatch.from_arrays([postcode, c.field("key"), s.field("key"), s.field("transaction_id")],
+                                                 ["postcode", "a", "b", "transaction_id"])
+
+    # each task reads one partition of either side, so that no band is copied for the bands it meets
+    met = packed(certs, "n_certs", cert_parts, "certs", "key").hint("shuffle_replicate_nl").join(
+        packed(sales, "n_sales", sale_parts, "sales", "key", "transaction_id"), "postcode")
+    return met.mapInArrow(plausible, "postcode string, a string, b string, transaction_id string")
 
 
 def fuzzy_pairs(certs: DataFrame, sales: DataFrame, threshold: float = 0.85, crowded_pairs: int = CROWDED_PAIRS,
-                cell_side: int = CELL_SIDE) -> DataFrame:
-    """Best sale per certificate with ``1 - d / max(len) >= threshold``.
+                band_size: int = BAND_SIZE) -> DataFrame:
+    """Best sale per certificate with ``1 - d / max(len) >= threshold``, and that sale's postcode and key.
 
     ``certs`` has (lmk_key, postcode, key); ``sales`` has (transaction_id,
-    postcode, key).  Only sales in postcodes that hold a certificate take part.
+    postcode, key), copies allowed.  Only sales in postcodes that hold a certificate take part.
     """
     certs = cut_lineage(certs.select("lmk_key", "postcode", "key").where("lmk_key IS NOT NULL"))
     # the score depends on the keys alone, so each is compared once; of the sales at an
@@ -149,12 +166,12 @@ def fuzzy_pairs(certs: DataFrame, sales: DataFrame, threshold: float = 0.85, cro
            .where(F.abs(F.length("a") - F.length("b")) <= F.floor((1 - threshold) * most + 1e-9)))
     pairs = few.select("postcode", "a", "b", "transaction_id")
     if not crowded.isEmpty():
-        pairs = pairs.unionByName(_crowded_pairs(wanted, sales, crowded, threshold, cell_side))
+        pairs = pairs.unionByName(_crowded_pairs(wanted, sales, crowded, threshold, band_size))
     score = F.when(most == 0, F.lit(1.0)).otherwise(F.lit(1.0) - F.levenshtein("a", "b") / most)
     best = (pairs.withColumn("score", score).where(F.col("score") >= threshold).groupBy("postcode", F.col("a").alias("key"))
-            .agg(F.min(F.struct((-F.col("score")).alias("_neg"), "transaction_id")).alias("_b")))
+            .agg(F.min(F.struct((-F.col("score")).alias("_neg"), "transaction_id", "postcode", F.col("b").alias("key"))).alias("_b")))
     return certs.join(best, ["postcode", "key"]).groupBy("lmk_key").agg(F.min("_b").alias("_b")).select(
-        "lmk_key", F.col("_b.transaction_id").alias("transaction_id"), (-F.col("_b._neg")).alias("score"))
+        "lmk_key", "_b.transaction_id", (-F.col("_b._neg")).alias("score"), "_b.postcode", "_b.key")
 
 
 def fuzzy_inputs(cert_keys: DataFrame, sale_keys_: DataFrame, exact: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -22,6 +22,12 @@ def _keys(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return certs, sales
 
 
+def _delivered_keys(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """As ``_keys``, but with repeated deliveries of a sale, for uses in which copies make no difference."""
+    return (matching.certificate_keys(read_table(spark, root, "energy_certificates")),
+            matching.sale_keys(read_table(spark, root, "price_paid")))
+
+
 def epc_address_normalize(spark: SparkSession, root: str) -> DataFrame:
     """A comparable address key and canonical postcode for every certificate and distinct sale."""
     certs, sales = _keys(spark, root)
@@ -73,10 +79,9 @@ FROM ex
 def epc_fuzzy_match(spark: SparkSession, root: str, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """Certificates without an exact match, matched to the most similar sale address
     in the same postcode when the edit-distance similarity reaches the threshold."""
-    certs, sales = _keys(spark, root)
-    exact = matching.exact_pairs(certs, sales)
-    c, s = matching.fuzzy_inputs(certs, sales, exact)
-    return matching.fuzzy_pairs(c, s, threshold)
+    certs, sales = _delivered_keys(spark, root)
+    c, s = matching.fuzzy_inputs(certs, sales, matching.exactly_matched(certs, sales))
+    return matching.fuzzy_pairs(c, s, threshold).select("lmk_key", "transaction_id", "score")
 
 
 _EXPAND = ("regexp_replace(regexp_replace({c}, '(^|\\s)RD(\\s|$)', '\\1ROAD\\2', 'g'), "
@@ -265,7 +270,7 @@ def sale_property_reference(spark: SparkSession, root: str, threshold: float = F
     certs, sales = _keys(spark, root)
     exact = matching.exact_pairs(certs, sales)
     c, s = matching.fuzzy_inputs(certs, sales, exact)
-    pairs = matching.fuzzy_pairs(c, s, threshold)
+    pairs = matching.fuzzy_pairs(c, s, threshold).drop("postcode", "key")
     at = s.withColumnRenamed("transaction_id", "_same")
     fuzzy = (pairs.join(s, "transaction_id").join(at, ["postcode", "key"])
              .select("lmk_key", F.col("_same").alias("transaction_id"), "score"))
