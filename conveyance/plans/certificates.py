@@ -263,28 +263,33 @@ def sale_property_reference(spark: SparkSession, root: str, threshold: float = F
     Exact matches score 1, fuzzy matches their similarity.  Among the matched
     certificates with a uprn (their own, or one filled from the same building)
     an exact match wins, then the highest score, the latest lodgement and the
-    larger ``lmk_key``.  A fuzzy match counts for every sale at its address.  Sales without such a match keep null columns.  The choice is
-    a partial aggregate per sale, so a sale with many matching certificates is
-    combined map-side.
+    larger ``lmk_key``.  A fuzzy match counts for every sale at its address.
+    Sales without such a match keep null columns.  Certificates are first reduced to the best
+    of each address, so that every sale is shuffled once, to its address.
     """
-    certs, sales = _keys(spark, root)
-    exact = matching.exact_pairs(certs, sales)
-    c, s = matching.fuzzy_inputs(certs, sales, exact)
-    pairs = matching.fuzzy_pairs(c, s, threshold).drop("postcode", "key")
-    at = s.withColumnRenamed("transaction_id", "_same")
-    fuzzy = (pairs.join(s, "transaction_id").join(at, ["postcode", "key"])
-             .select("lmk_key", F.col("_same").alias("transaction_id"), "score"))
-    matched = (exact.select("lmk_key", "transaction_id", F.lit(1.0).alias("score"), F.lit("exact").alias("match"))
-               .unionByName(fuzzy.select("lmk_key", "transaction_id", "score", F.lit("fuzzy").alias("match"))))
-    refs = uprn_reuse(spark, root).where(F.col("uprn_filled").isNotNull()).select("lmk_key", "uprn_filled")
-    lodged = read_table(spark, root, "energy_certificates").select("lmk_key", "lodgement_datetime")
-    best = (matched.join(refs, "lmk_key").join(lodged, "lmk_key")
-            .groupBy("transaction_id")
-            .agg(F.max(F.struct((F.col("match") == "exact").alias("_exact"), "score", "lodgement_datetime", "lmk_key", "uprn_filled", "match")).alias("_b")))
-    ids = sales.select(F.col("id").alias("transaction_id"))
-    return ids.join(best, "transaction_id", "left").select(
-        "transaction_id", F.col("_b.lmk_key").alias("lmk_key"), F.col("_b.uprn_filled").alias("uprn"),
-        F.col("_b.score").alias("score"), F.col("_b.match").alias("match"))
+    certs, sales = _delivered_keys(spark, root)
+    c, s = matching.fuzzy_inputs(certs, sales, matching.exactly_matched(certs, sales))
+    pairs = matching.fuzzy_pairs(c, s, threshold).select("lmk_key", "score", "postcode", "key")
+    refs = (uprn_reuse(spark, root).where("uprn_filled IS NOT NULL").select("lmk_key", "uprn_filled")
+            .join(read_table(spark, root, "energy_certificates").select(
+                "lmk_key", "lodgement_datetime", canonical_postcode("postcode").alias("postcode"),
+                address_key("address1", "address2").alias("address_key")), "lmk_key"))
+    rank = F.max(F.struct("score", "lodgement_datetime", "lmk_key", "uprn_filled"))
+    fuzzy = (pairs.join(refs.select("lmk_key", "lodgement_datetime", "uprn_filled"), "lmk_key")
+             .groupBy("postcode", "key").agg(rank.alias("best")).withColumn("address_key", F.lit(None).cast("string")))
+    exact = (refs.where("postcode IS NOT NULL").withColumn("score", F.lit(1.0)).groupBy("postcode", "address_key").agg(rank.alias("best"))
+             .withColumn("key", expand_abbreviations("address_key")))
+    # an expanded address has few written forms, each with its exact match
+    found = fuzzy.unionByName(exact).groupBy("postcode", "key").agg(F.collect_list(F.struct("address_key", "best")).alias("found"))
+    at = (sales.select(F.col("id").alias("transaction_id"), "postcode", "address_key", expand_abbreviations("address_key").alias("key"))
+          .join(found, ["postcode", "key"], "left"))
+    own = F.get(F.filter("found", lambda x: x["address_key"] == F.col("address_key")), F.lit(0))["best"]
+    near = F.get(F.filter("found", lambda x: x["address_key"].isNull()), F.lit(0))["best"]
+    match = F.when(own.isNotNull(), "exact").when(near.isNotNull(), "fuzzy")
+    # copies of a sale have one address, so they are already together
+    return (at.select("postcode", "key", "transaction_id", F.coalesce(own, near).alias("_b"), match.alias("match"))
+            .dropDuplicates(["postcode", "key", "transaction_id"])
+            .select("transaction_id", "_b.lmk_key", F.col("_b.uprn_filled").alias("uprn"), "_b.score", "match"))
 
 
 SALE_PROPERTY_REFERENCE_SQL = f"""

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conveyance.operators import matching
 from conveyance.plans import certificates
@@ -64,6 +65,22 @@ def test_few_pairs_leave_a_crowded_postcode(spark):
     assert pairs.count() == len(found) < 0.05 * c.count() * s.count()
 
 
+def test_addresses_are_not_copied_for_each_band_they_meet(spark):
+    c = spark.createDataFrame([(POSTCODE, f"{n} CARBY LANE") for n in range(300)], "postcode string, key string")
+    s = c.withColumn("transaction_id", F.col("key"))
+    sizes = spark.createDataFrame([(POSTCODE, 300, 300)], "postcode string, n_certs long, n_sales long")
+    plan = matching._crowded_pairs(c, s, sizes, 0.85, side=30)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Generate" not in plan
+
+
+def test_property_reference_of_repeated_deliveries(spark, crowded, tmp_path):
+    """A sale that was delivered twice has one row."""
+    for name in ("price_paid", "energy_certificates"):
+        rows = spark.read.parquet(f"{crowded}/{name}.parquet")
+        pq.write_table((rows.union(rows) if name == "price_paid" else rows).toArrow(), f"{tmp_path}/{name}.parquet")
+    _equals_all_pairs(spark, str(tmp_path), certificates.sale_property_reference, certificates.SALE_PROPERTY_REFERENCE_SQL)
+
+
 def test_summary_of_a_crowded_postcode(spark, crowded):
     got = _equals_all_pairs(spark, crowded, certificates.certificate_match_summary, certificates.CERTIFICATE_MATCH_SUMMARY_SQL)
     assert len(got) == 2
